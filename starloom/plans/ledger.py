@@ -43,6 +43,9 @@ JOURNAL_STAGE_COLUMNS = ["record_id", "batch_no", "journal_id", "line_no", "comp
                          "gl_string", "posting_date", "modified_at", "amount", "currency",
                          "description", "status", "source_system", "entered_by"]
 
+JOURNAL_FACT_COLUMNS = ["fact_key", "journal_id", "line_no", "account_key", *JOURNAL_TRACKED,
+                        "load_datetime", "last_updated_datetime"]
+
 DIMENSION_TARGET = "dim_gl_account"
 FACT_TARGET = "fact_gl_entry"
 
@@ -221,9 +224,21 @@ def journal_fact_load(spark: SparkSession, base_dir: str,
     dim = dimension if dimension is not None else materialized_account_dimension(spark, base_dir)
     with_key = lookup_key(res.table, dim, "account_key", ["gl_string"], ["gl_string"],
                           "account_key", at=F.col("posting_date").cast("timestamp_ntz"))
-    cols = JOURNAL_SPEC.columns
-    ordered = [*cols[:3], "account_key", *cols[3:]]
-    return scd.LoadResult(with_key.select(*ordered), res.changes)
+    return scd.LoadResult(with_key.select(*JOURNAL_FACT_COLUMNS), res.changes)
+
+
+def journal_fact_schema(spark: SparkSession):
+    """Schema of the journal fact table."""
+    lines = spark.createDataFrame([], "batch_no int, journal_id bigint, line_no int, "
+                                      "extracted_at timestamp_ntz, company_code string, "
+                                      "gl_string string, posting_date date, "
+                                      "amount decimal(18,2), currency string, "
+                                      "description string, status string, "
+                                      "source_system string, entered_by string, "
+                                      "record_id bigint")
+    table = fact_history(prepare_journal_batches(lines), JOURNAL_SPEC).table
+    return table.withColumn("account_key", F.lit(None).cast("bigint")) \
+        .select(*JOURNAL_FACT_COLUMNS).schema
 
 
 def load_journal_fact(spark: SparkSession, base_dir: str) -> DataFrame:
