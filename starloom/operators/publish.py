@@ -1,36 +1,35 @@
 """All-or-nothing publishing of table snapshots without a transactional store.
 
-Each load step writes the table's next snapshot into a fresh attempt folder
-with Spark's own writer, then appends one row to the table's publish log.
-Readers resolve the table through the log, so a snapshot is visible only
-once its log row exists: a step that stops after writing but before logging
-leaves an invisible folder and is simply redone.  The log also records
-which batches are published, so a restart skips them.
+A load step writes the table's next snapshot into a fresh attempt folder
+with Spark's own writer, then appends rows to the table's publish log, one
+per batch the snapshot includes.  Readers resolve the table through the
+log, so a snapshot is visible only once its log rows exist: a step that
+stops after writing but before logging leaves an invisible folder and is
+simply redone.  The log also records which batches are published, so a
+restart skips them.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-LOG_SCHEMA = ("batch_no int, snapshot string, insert_count bigint, update_count bigint, "
-              "published_at timestamp")
+LOG_COLUMNS = ("batch_no int, snapshot string, insert_count bigint, update_count bigint")
 
 
 @dataclass
 class Prepared:
-    """A written but not yet published snapshot."""
+    """A written but not yet published snapshot covering some batches."""
 
-    batch_no: int
+    batches: list[int]
     snapshot: str
     changes: str
-    insert_count: int | None
-    update_count: int | None
+    counts: dict[int, tuple[int | None, int | None]] = field(default_factory=dict)
 
 
 class PublishedTable:
@@ -67,33 +66,31 @@ class PublishedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(last["snapshot"])
 
-    def prepare(self, batch_no: int, table: DataFrame, changes: DataFrame) -> Prepared:
+    def prepare(self, batches: list[int], table: DataFrame, changes: DataFrame) -> Prepared:
         """Write the next snapshot and its change feed; publish nothing yet."""
-        attempt = f"{self.root}/batch={batch_no}/attempt={uuid.uuid4().hex}"
+        attempt = f"{self.root}/batch={max(batches)}/attempt={uuid.uuid4().hex}"
         table.write.parquet(f"{attempt}/table")
         changes.write.parquet(f"{attempt}/changes")
-        counts = self.spark.read.parquet(f"{attempt}/changes").agg(
+        per_batch = self.spark.read.parquet(f"{attempt}/changes").groupBy("batch_no").agg(
             F.count_if(F.col("action_type") == "INSERT").alias("i"),
-            F.count_if(F.col("action_type") == "UPDATE").alias("u")).first()
-        return Prepared(batch_no, f"{attempt}/table", f"{attempt}/changes",
-                        counts["i"] or None, counts["u"] or None)
+            F.count_if(F.col("action_type") == "UPDATE").alias("u")).collect()
+        counts = {r["batch_no"]: (r["i"] or None, r["u"] or None) for r in per_batch}
+        return Prepared(sorted(batches), f"{attempt}/table", f"{attempt}/changes",
+                        {b: counts.get(b, (None, None)) for b in batches})
 
     def read_prepared(self, prepared: Prepared) -> DataFrame:
         return self.spark.read.parquet(prepared.snapshot)
 
     def publish(self, prepared: Prepared) -> None:
-        """Make a prepared snapshot the table's current state (the commit point)."""
-        entry = self.spark.createDataFrame(
-            [(prepared.batch_no, prepared.snapshot, prepared.insert_count,
-              prepared.update_count)],
-            "batch_no int, snapshot string, insert_count bigint, update_count bigint",
-        ).withColumn("published_at", F.current_timestamp())
+        """Make a prepared snapshot current for all its batches (the commit point)."""
+        rows = [(b, prepared.snapshot, *prepared.counts[b]) for b in prepared.batches]
+        entry = self.spark.createDataFrame(rows, LOG_COLUMNS) \
+            .withColumn("published_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def counts(self) -> DataFrame:
         """Insert and update counts of every published batch."""
         log = self.log()
         if log is None:
-            return self.spark.createDataFrame([], LOG_SCHEMA).select(
-                "batch_no", "insert_count", "update_count")
+            return self.spark.createDataFrame([], LOG_COLUMNS).drop("snapshot")
         return log.select("batch_no", "insert_count", "update_count")

@@ -109,28 +109,61 @@ def ensure_unknown_member(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     return dim.unionByName(missing)
 
 
-def dimension_history(prepared: DataFrame, spec: DimensionSpec) -> LoadResult:
-    """Load every batch of ``prepared`` into an empty dimension in one pass.
+BASE_BATCH = -1
+
+
+def _base_appearances(base: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One synthetic appearance per member of a published dimension.
+
+    It carries the member's current Type 1 and Type 2 values (the values a
+    new batch is compared with) at batch ``BASE_BATCH``; ``_nocur`` marks a
+    member whose versions have all ended, which Type 2 changes never revive.
+    """
+    nk, t1, t2 = list(spec.natural_key), list(spec.type1), list(spec.type2)
+    members = base.groupBy(*nk).agg(
+        F.max(F.when(F.col(IS_CURRENT), F.struct(*t1, *t2))).alias("_cur"),
+        F.max(F.struct(*t1)).alias("_any"))
+    return members.select(
+        *nk, F.lit(BASE_BATCH).alias(BATCH), F.lit(None).cast("timestamp_ntz").alias(LOAD_TS),
+        *[F.coalesce(F.col(f"_cur.{c}"), F.col(f"_any.{c}")).alias(c) for c in t1],
+        *[F.col(f"_cur.{c}").alias(c) for c in t2],
+        F.col("_cur").isNull().alias("_nocur"))
+
+
+def dimension_history(prepared: DataFrame, spec: DimensionSpec,
+                      base: DataFrame | None = None) -> LoadResult:
+    """Load every batch of ``prepared`` in one pass, onto ``base`` if given.
 
     ``prepared`` holds one row per (batch_no, natural key) with the batch's
     load time in ``load_ts`` and the attribute columns, already cleansed.
-    Returns the dimension (without the unknown member) and the change feed
-    with one row per action: ``new_member`` and ``type2_insert`` inserts,
-    ``type1`` updates (one per version overwritten) and ``type2_expire``
-    updates.
+    ``base`` is a published dimension (its unknown member passes through);
+    without it the load starts from an empty table.  Returns the dimension
+    and the change feed with one row per action: ``new_member`` and
+    ``type2_insert`` inserts, ``type1`` updates (one per version overwritten)
+    and ``type2_expire`` updates.
     """
     nk = list(spec.natural_key)
     t1, t2 = list(spec.type1), list(spec.type2)
+    sk = spec.surrogate_key
+    rows = prepared.select(*nk, BATCH, LOAD_TS, *t1, *t2).withColumn("_nocur", F.lit(False))
+    known = None
+    start_key: int | Column = 0
+    if base is not None:
+        known = base.where(F.col(sk) != F.lit(UNKNOWN_KEY))
+        rows = rows.unionByName(_base_appearances(known, spec))
+        start_key = _max_key(known, spec)
+
     by_batch = Window.partitionBy(*nk).orderBy(BATCH)
     whole = by_batch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stamp = F.struct(F.col(BATCH).alias("b"), F.col(LOAD_TS).alias("t"))
-
-    first = F.lag(BATCH).over(by_batch).isNull()
+    has_prev = F.lag(BATCH).over(by_batch).isNotNull()
     marked = (
-        prepared
-        .withColumn("_first", first)
-        .withColumn("_t1chg", ~F.col("_first") & ~_same(t1, lagged=by_batch))
-        .withColumn("_t2chg", ~F.col("_first") & ~_same(t2, lagged=by_batch))
+        rows
+        .withColumn("_is_base", F.col(BATCH) == F.lit(BASE_BATCH))
+        .withColumn("_member_nocur", F.max("_nocur").over(whole))
+        .withColumn("_first", ~has_prev)
+        .withColumn("_t1chg", has_prev & ~_same(t1, lagged=by_batch))
+        .withColumn("_t2chg", has_prev & ~_same(t2, lagged=by_batch) & ~F.col("_member_nocur"))
     )
     marked = (
         marked
@@ -139,9 +172,11 @@ def dimension_history(prepared: DataFrame, spec: DimensionSpec) -> LoadResult:
         .withColumn("_stamp", stamp)
     )
 
-    versions = marked.where(F.col("_first") | F.col("_t2chg"))
-    next_version = Window.partitionBy(*nk).orderBy(BATCH)
-    versions = versions.withColumn("_next", F.lead("_stamp").over(next_version))
+    starts = marked.where((F.col("_first") & ~F.col("_is_base")) | F.col("_t2chg")
+                          | (F.col("_is_base") & ~F.col("_member_nocur")))
+    starts = starts.withColumn("_next", F.lead("_stamp").over(Window.partitionBy(*nk)
+                                                              .orderBy(BATCH)))
+    versions = starts.where(~F.col("_is_base"))
     later_t1 = F.when(F.col("_last_t1chg.b") > F.col(BATCH), F.col("_last_t1chg"))
     versions = versions.select(
         *nk, BATCH,
@@ -155,23 +190,50 @@ def dimension_history(prepared: DataFrame, spec: DimensionSpec) -> LoadResult:
         F.col(LOAD_TS).alias(LOAD_DATETIME),
         F.col("_next.b").alias("_end_batch"),
     )
-    keyed = assign_dense_keys(versions, spec.surrogate_key, [BATCH, _KIND], nk,
-                              start=0, buckets=spec.key_buckets)
-
+    start_col = F.lit(start_key) if isinstance(start_key, int) else start_key
+    keyed = assign_dense_keys(versions, sk, [BATCH, _KIND], nk, start=start_col,
+                              buckets=spec.key_buckets)
     table = keyed.select(*spec.columns)
 
     inserts = keyed.select(
-        F.col(BATCH), *nk, F.col(spec.surrogate_key), F.lit("INSERT").alias("action_type"),
+        F.col(BATCH), *nk, F.col(sk), F.lit("INSERT").alias("action_type"),
         F.when(F.col(_KIND) == 0, F.lit(NEW_MEMBER)).otherwise(F.lit(TYPE2_INSERT)).alias("step"))
     expires = keyed.where(F.col("_end_batch").isNotNull()).select(
-        F.col("_end_batch").alias(BATCH), *nk, F.col(spec.surrogate_key),
+        F.col("_end_batch").alias(BATCH), *nk, F.col(sk),
         F.lit("UPDATE").alias("action_type"), F.lit(TYPE2_EXPIRE).alias("step"))
+    existing = keyed.select(*nk, F.col(BATCH).alias("_start_batch"), sk)
+
+    if known is not None:
+        info = marked.where(F.col("_is_base")).select(*nk, "_last_t1", "_last_t1chg").join(
+            starts.where(F.col("_is_base")).select(*nk, "_next"), nk, "left")
+        b = known.join(info, nk, "left")
+        was_current = F.col(IS_CURRENT)
+        expired = was_current & F.col("_next").isNotNull()
+        base_stamp = F.struct(F.lit(BASE_BATCH).alias("b"), F.col(LAST_UPDATED).alias("t"))
+        updated = b.select(
+            sk, *nk,
+            *[F.when(F.col("_last_t1").isNotNull(), F.col(f"_last_t1.{c}"))
+              .otherwise(F.col(c)).alias(c) for c in t1],
+            *t2, EFFECTIVE_START,
+            F.when(expired, F.col("_next.t")).otherwise(F.col(EFFECTIVE_END)).alias(EFFECTIVE_END),
+            (was_current & ~expired).alias(IS_CURRENT),
+            F.greatest(base_stamp, F.when(expired, F.col("_next")), F.col("_last_t1chg"))["t"]
+            .alias(LAST_UPDATED),
+            LOAD_DATETIME,
+            F.when(expired, F.col("_next.b")).alias("_end_batch"))
+        table = updated.select(*spec.columns).unionByName(table).unionByName(
+            base.where(F.col(sk) == F.lit(UNKNOWN_KEY)).select(*spec.columns))
+        expires = expires.unionByName(updated.where(F.col("_end_batch").isNotNull()).select(
+            F.col("_end_batch").alias(BATCH), *nk, F.col(sk),
+            F.lit("UPDATE").alias("action_type"), F.lit(TYPE2_EXPIRE).alias("step")))
+        existing = existing.unionByName(
+            known.select(*nk, F.lit(BASE_BATCH).alias("_start_batch"), sk))
+
     t1_events = marked.where(F.col("_t1chg")).select(*nk, F.col(BATCH).alias("_chg_batch"))
-    existing = keyed.select(*nk, F.col(BATCH).alias("_start_batch"), spec.surrogate_key)
     type1 = (
         t1_events.join(existing, on=nk, how="inner")
         .where(F.col("_start_batch") < F.col("_chg_batch"))
-        .select(F.col("_chg_batch").alias(BATCH), *nk, F.col(spec.surrogate_key),
+        .select(F.col("_chg_batch").alias(BATCH), *nk, F.col(sk),
                 F.lit("UPDATE").alias("action_type"), F.lit(TYPE1).alias("step"))
     )
     changes = inserts.unionByName(expires).unionByName(type1)

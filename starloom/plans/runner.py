@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starloom.operators import scd
 from starloom.operators.checks import CheckFailed, duplicate_keys, more_than_one_current, orphans
 from starloom.operators.dedupe import latest_per_key
-from starloom.operators.fact import apply_fact_batch
+from starloom.operators.fact import fact_history
 from starloom.operators.lookup import lookup_key
 from starloom.operators.publish import Prepared, PublishedTable
 from starloom.operators.runlog import RunLog
@@ -75,26 +75,35 @@ class BatchLoader:
         return [k for k in sorted(self.batch_times())
                 if k not in done and (until is None or k <= until)]
 
-    def prepare_batch(self, k: int) -> Prepared:
-        table, changes = self._merge(k)
-        prepared = self.table.prepare(k, table, changes)
+    def prepare_batches(self, batches: list[int]) -> Prepared:
+        """Merge the batches onto the published table, write and check the result."""
+        table, changes = self._merge(batches)
+        prepared = self.table.prepare(batches, table, changes)
         self._check(self.table.read_prepared(prepared))
         return prepared
 
-    def run(self, until: int | None = None, guid: str | None = None) -> DataFrame:
-        for k in self.pending(until):
-            log = RunLog(self.spark, self.log_root, self.package, self.sproc, self.target,
-                         guid=guid)
-            log.event("start")
-            try:
-                prepared = self.prepare_batch(k)
-                self.table.publish(prepared)
-                self.published().add(k)
-            except Exception as exc:
-                log.failure(exc)
-                raise
-            log.event("counts", prepared.insert_count, prepared.update_count)
-            log.event("end")
+    def prepare_batch(self, k: int) -> Prepared:
+        return self.prepare_batches([k])
+
+    def run(self, until: int | None = None) -> DataFrame:
+        """Apply every pending batch (up to ``until``) and publish them together.
+
+        The merge of several batches runs in one pass; the snapshot becomes
+        visible for all of them at once, so no batch is ever partly applied.
+        """
+        pending = self.pending(until)
+        if not pending:
+            return self.table.current()
+        log = RunLog(self.spark, self.log_root, self.package, self.sproc, self.target)
+        runs = log.started(pending)
+        try:
+            prepared = self.prepare_batches(pending)
+            self.table.publish(prepared)
+        except Exception as exc:
+            log.failed(runs, exc)
+            raise
+        self.published().update(pending)
+        log.finished(runs, prepared.counts)
         return self.table.current()
 
 
@@ -113,11 +122,10 @@ class AccountDimensionLoader(BatchLoader):
         schema = scd.dimension_history(self.batches.limit(0), self.spec).table.schema
         self.table = PublishedTable(spark, f"{self.root}/{self.target}", schema)
 
-    def _merge(self, k: int):
+    def _merge(self, batches: list[int]):
         dim = scd.ensure_unknown_member(self.table.current(), self.spec)
-        rows = self.batches.where(F.col("batch_no") == F.lit(k))
-        res = scd.apply_dimension_batch(dim, rows.drop("batch_no", scd.LOAD_TS), self.spec,
-                                        self.load_time(k), batch_no=k)
+        rows = self.batches.where(F.col("batch_no").isin(*batches))
+        res = scd.dimension_history(rows, self.spec, base=dim)
         return res.table, res.changes
 
     def _check(self, table: DataFrame) -> None:
@@ -145,14 +153,12 @@ class JournalFactLoader(BatchLoader):
         schema = ledger.journal_fact_schema(spark)
         self.table = PublishedTable(spark, f"{self.root}/{self.target}", schema)
 
-    def _merge(self, k: int):
-        self.dimension.run(until=k)
-        dim = self.dimension.table.current()
+    def _merge(self, batches: list[int]):
+        self.dimension.run(until=max(batches))
+        dim = cut_lineage(self.dimension.table.current())
         fact = self.table.current()
-        start = fact.agg(F.max(self.spec.surrogate_key)).first()[0] or 0
-        rows = self.batches.where(F.col("batch_no") == F.lit(k))
-        res = apply_fact_batch(fact.drop("account_key"), rows.drop("batch_no", scd.LOAD_TS),
-                               self.spec, self.load_time(k), k, int(start))
+        rows = self.batches.where(F.col("batch_no").isin(*batches))
+        res = fact_history(rows, self.spec, base=fact.drop("account_key"))
         resolved = lookup_key(res.table, dim, "account_key", ["gl_string"], ["gl_string"],
                               "account_key", at=F.col("posting_date").cast("timestamp_ntz"))
         return resolved.select(*ledger.JOURNAL_FACT_COLUMNS), res.changes
@@ -186,17 +192,19 @@ class StagingLoader(BatchLoader):
         self.table = PublishedTable(spark, f"{self.root}/{name}",
                                     self.batches.select(*columns).schema)
 
-    def _merge(self, k: int):
+    def _merge(self, batches: list[int]):
         current = self.table.current()
-        rows = self.batches.where(F.col("batch_no") == F.lit(k)).select(*self.columns)
-        kept = current.join(rows.select(*self.key), self.key, "left_anti")
-        matched = rows.join(current.select(*self.key), self.key, "left_semi")
-        changes = rows.select(*self.key).join(matched.select(*self.key).withColumn("_m", F.lit(1)),
-                                              self.key, "left") \
-            .select(F.lit(k).alias("batch_no"), *self.key,
-                    F.when(F.col("_m").isNull(), F.lit("INSERT")).otherwise(F.lit("UPDATE"))
-                    .alias("action_type"))
-        return kept.unionByName(rows), changes
+        rows = self.batches.where(F.col("batch_no").isin(*batches)).select(*self.columns)
+        merged = latest_per_key(current.unionByName(rows), self.key, ["batch_no", "record_id"],
+                                self.columns)
+        staged = current.select(*self.key).withColumn("_staged", F.lit(True))
+        firsts = rows.groupBy(*self.key).agg(F.min("batch_no").alias("_first"))
+        changes = rows.select("batch_no", *self.key).join(firsts, self.key, "inner") \
+            .join(staged, self.key, "left").select(
+                "batch_no", *self.key,
+                F.when(F.col("_staged").isNull() & (F.col("batch_no") == F.col("_first")),
+                       F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("action_type"))
+        return merged, changes
 
     def _check(self, table: DataFrame) -> None:
         if not duplicate_keys(table, self.key).isEmpty():

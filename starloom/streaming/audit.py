@@ -29,7 +29,8 @@ class RunPartialsWriter:
         partial = audit.run_partials(audit.unique_events(batch))
         merged = audit.merge_partials(self.table.current().unionByName(partial))
         changes = partial.select("execution_guid", F.lit("UPDATE").alias("action_type"))
-        self.table.publish(self.table.prepare(epoch_id, merged, changes))
+        self.table.publish(self.table.prepare(
+            [epoch_id], merged, changes.withColumn("batch_no", F.lit(epoch_id))))
 
 
 _EVENT_SCHEMA = ("event_id bigint, execution_guid string, event_type string, "
@@ -74,7 +75,8 @@ class AlertWriter:
             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch") \
             .parquet(self.alert_log)
         changes = batch.select(*key, F.lit("UPDATE").alias("action_type"))
-        self.table.publish(self.table.prepare(epoch_id, merged, changes))
+        self.table.publish(self.table.prepare(
+            [epoch_id], merged, changes.withColumn("batch_no", F.lit(epoch_id))))
 
     def result(self) -> DataFrame:
         return self.table.current().withColumn("alert", F.col("failures") >= self.threshold)

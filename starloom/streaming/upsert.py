@@ -36,4 +36,5 @@ class LatestPerKeyWriter:
             F.col("_cur").isNull() | (F.struct(*self.order) > F.col("_cur"))).select(
             *self.key, F.when(F.col("_cur").isNull(), F.lit("INSERT"))
             .otherwise(F.lit("UPDATE")).alias("action_type"))
-        self.table.publish(self.table.prepare(epoch_id, merged, changes))
+        self.table.publish(self.table.prepare(
+            [epoch_id], merged, changes.withColumn("batch_no", F.lit(epoch_id))))
