@@ -1,14 +1,16 @@
 """Dense surrogate keys that do not depend on partitioning.
 
 A global ``row_number()`` moves every row into one task, and
-``monotonically_increasing_id()`` changes with the partitioning.  Instead the
-rows to number are spread over a fixed number of hash buckets of their
-tie-break key, numbered within each (group, bucket) by a window, and shifted
-by the running count of all earlier (group, bucket) cells.  The running
-count is computed over the small table of cell counts (groups x buckets),
-never over table rows.  The result is a dense sequence ``start+1 ..
-start+n`` ordered by (group columns, bucket, tie-break), identical on every
-run over the same input.
+``monotonically_increasing_id()`` changes with the partitioning.  Instead
+rows are ordered by (group columns, natural-key hash): the hash's first hex
+digits split every group into balanced buckets, rows are numbered within
+each (group, bucket) by a window, and each cell is shifted by the running
+count of all earlier cells.  The running count is computed over the small
+table of cell counts (groups x buckets), never over table rows.
+
+Because bucket order agrees with hash order, the result equals
+``row_number() OVER (ORDER BY group..., sha256(key text))`` -- a plain SQL
+statement -- and is identical on every run over the same input.
 """
 
 from __future__ import annotations
@@ -18,38 +20,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+from starloom.functions.hashing import natural_key_hash
 
+DEFAULT_BUCKET_DIGITS = 3
+
+_HASH = "_key_hash"
 _BUCKET = "_key_bucket"
 _POS = "_key_pos"
 _CNT = "_key_cnt"
 _OFF = "_key_off"
 
 
-def key_bucket(tiebreak: Sequence[str], buckets: int) -> Column:
-    """The hash bucket that orders rows within one group."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(buckets))
-
-
 def assign_dense_keys(df: DataFrame, key_col: str, group_order: Sequence[str],
-                      tiebreak: Sequence[str], start: Column | int = 0,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``key_col`` = start + position in (group_order, bucket, tiebreak).
+                      natural_key: Sequence[str], start: Column | int = 0,
+                      bucket_digits: int = DEFAULT_BUCKET_DIGITS) -> DataFrame:
+    """Add ``key_col`` = start + position in (group_order, natural-key hash).
 
     ``group_order`` columns decide which rows get smaller keys (for example
-    the batch of first arrival); ``tiebreak`` must be unique within a group.
-    ``start`` may be a literal or a column holding one value per row (the
-    largest key already issued).
+    the batch of first arrival); ``natural_key`` must be unique within a
+    group.  ``start`` may be a literal or a column holding one value (the
+    largest key already issued).  ``bucket_digits`` hex digits give
+    16**digits buckets per group.
     """
-    bucketed = df.withColumn(_BUCKET, key_bucket(tiebreak, buckets))
+    hashed = df.withColumn(_HASH, natural_key_hash(list(natural_key))) \
+        .withColumn(_BUCKET, F.substring(_HASH, 1, bucket_digits))
     cell = [*group_order, _BUCKET]
-    numbered = bucketed.withColumn(
-        _POS, F.row_number().over(Window.partitionBy(*cell).orderBy(*tiebreak)))
-    counts = bucketed.groupBy(*cell).agg(F.count(F.lit(1)).alias(_CNT))
+    order = [_HASH, *natural_key]
+    numbered = hashed.withColumn(
+        _POS, F.row_number().over(Window.partitionBy(*cell).orderBy(*order)))
+    counts = hashed.groupBy(*cell).agg(F.count(F.lit(1)).alias(_CNT))
     running = Window.orderBy(*cell).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*cell, F.coalesce(F.sum(_CNT).over(running), F.lit(0))
                             .alias(_OFF))
     start_col = F.lit(start) if isinstance(start, int) else start
     out = numbered.join(offsets, on=cell, how="inner")
     return out.withColumn(key_col, (start_col + F.col(_OFF) + F.col(_POS)).cast("bigint")) \
-        .drop(_BUCKET, _POS, _OFF)
+        .drop(_HASH, _BUCKET, _POS, _OFF)

@@ -192,7 +192,7 @@ def dimension_history(prepared: DataFrame, spec: DimensionSpec,
     )
     start_col = F.lit(start_key) if isinstance(start_key, int) else start_key
     keyed = assign_dense_keys(versions, sk, [BATCH, _KIND], nk, start=start_col,
-                              buckets=spec.key_buckets)
+                              bucket_digits=spec.key_bucket_digits)
     table = keyed.select(*spec.columns)
 
     inserts = keyed.select(
@@ -274,7 +274,7 @@ def type1_history(prepared: DataFrame, spec: DimensionSpec) -> LoadResult:
         F.col("_first_stamp.t").alias(LOAD_DATETIME),
     )
     keyed = assign_dense_keys(versions, spec.surrogate_key, [BATCH, _KIND], nk,
-                              start=0, buckets=spec.key_buckets)
+                              start=0, bucket_digits=spec.key_bucket_digits)
     table = keyed.select(*spec.columns)
     inserts = keyed.select(F.col(BATCH), *nk, spec.surrogate_key,
                            F.lit("INSERT").alias("action_type"), F.lit(NEW_MEMBER).alias("step"))
@@ -362,7 +362,7 @@ def apply_dimension_batch(dim: DataFrame, batch: DataFrame, spec: DimensionSpec,
         F.lit(True).alias(IS_CURRENT), ts.alias(LAST_UPDATED), ts.alias(LOAD_DATETIME),
     )
     inserted = assign_dense_keys(inserted, spec.surrogate_key, [_KIND], nk,
-                                 start=start_key, buckets=spec.key_buckets)
+                                 start=start_key, bucket_digits=spec.key_bucket_digits)
 
     unknown = dim.where(F.col(spec.surrogate_key) == F.lit(UNKNOWN_KEY)).select(*spec.columns)
     table = existing.select(*spec.columns).unionByName(inserted.select(*spec.columns)) \

@@ -34,7 +34,7 @@ JOURNAL_TRACKED = ("company_code", "gl_string", "posting_date", "amount", "curre
                    "description", "status", "source_system", "entered_by")
 # Journal-line fact keyed by (journal_id, line_no).
 JOURNAL_SPEC = FactSpec(surrogate_key="fact_key", natural_key=("journal_id", "line_no"),
-                        tracked=JOURNAL_TRACKED, key_buckets=4096)
+                        tracked=JOURNAL_TRACKED)
 
 ACCOUNT_STAGE_COLUMNS = ["record_id", "batch_no", "gl_string", "company_code", "account_name",
                          "account_type", "rollup_group", "normal_side", "owner_email",

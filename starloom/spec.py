@@ -26,7 +26,7 @@ class DimensionSpec:
     natural_key: tuple[str, ...]
     type1: tuple[str, ...]
     type2: tuple[str, ...] = ()
-    key_buckets: int = 1024
+    key_bucket_digits: int = 3
 
     @property
     def attributes(self) -> tuple[str, ...]:
@@ -46,7 +46,7 @@ class FactSpec:
     surrogate_key: str
     natural_key: tuple[str, ...]
     tracked: tuple[str, ...]
-    key_buckets: int = 1024
+    key_bucket_digits: int = 3
 
     @property
     def columns(self) -> list[str]:
