@@ -1,0 +1,6 @@
+SELECT db_name, principal_id, name AS role_name,
+       'IF NOT EXISTS (SELECT 1 FROM sys.database_principals WHERE name = N'''
+         || replace(name, '''', '''''') || ''')' || chr(10)
+         || 'CREATE ROLE [' || replace(name, ']', ']]') || '];' AS statement
+FROM ({{_principals}})
+WHERE type = 'R' AND name <> 'public'
