@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.hashing import natural_key_hash
+from starloom.session import cut_lineage
 
 DEFAULT_BUCKET_DIGITS = 3
 
@@ -33,7 +34,8 @@ _OFF = "_key_off"
 
 def assign_dense_keys(df: DataFrame, key_col: str, group_order: Sequence[str],
                       natural_key: Sequence[str], start: Column | int = 0,
-                      bucket_digits: int = DEFAULT_BUCKET_DIGITS) -> DataFrame:
+                      bucket_digits: int = DEFAULT_BUCKET_DIGITS,
+                      materialize: bool = True) -> DataFrame:
     """Add ``key_col`` = start + position in (group_order, natural-key hash).
 
     ``group_order`` columns decide which rows get smaller keys (for example
@@ -41,9 +43,15 @@ def assign_dense_keys(df: DataFrame, key_col: str, group_order: Sequence[str],
     group.  ``start`` may be a literal or a column holding one value (the
     largest key already issued).  ``bucket_digits`` hex digits give
     16**digits buckets per group.
+
+    The rows are read twice (numbering and cell counts), so by default they
+    are checkpointed first: the upstream plan runs once, and the join with
+    the offsets is a left join so that no filter is inferred into the scan.
     """
     hashed = df.withColumn(_HASH, natural_key_hash(list(natural_key))) \
         .withColumn(_BUCKET, F.substring(_HASH, 1, bucket_digits))
+    if materialize:
+        hashed = cut_lineage(hashed)
     cell = [*group_order, _BUCKET]
     order = [_HASH, *natural_key]
     numbered = hashed.withColumn(
@@ -53,6 +61,6 @@ def assign_dense_keys(df: DataFrame, key_col: str, group_order: Sequence[str],
     offsets = counts.select(*cell, F.coalesce(F.sum(_CNT).over(running), F.lit(0))
                             .alias(_OFF))
     start_col = F.lit(start) if isinstance(start, int) else start
-    out = numbered.join(offsets, on=cell, how="inner")
+    out = numbered.join(offsets, on=cell, how="left")
     return out.withColumn(key_col, (start_col + F.col(_OFF) + F.col(_POS)).cast("bigint")) \
         .drop(_HASH, _BUCKET, _POS, _OFF)
