@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.timefn import seconds_crossed
-from starloom.operators.dedupe import latest_per_key
 
 ERROR_ID = 100000
 MESSAGE_LIMIT = 1000
@@ -23,9 +22,17 @@ AUDIT_COLUMNS = ["execution_guid", "packagename", "package_id", "machinename", "
                  "modified_datetime"]
 
 
+def event_identity(events: DataFrame) -> list[str]:
+    """The columns that identify an event: everything but its arrival time."""
+    return [c for c in events.columns if c != "received_at"]
+
+
 def unique_events(events: DataFrame) -> DataFrame:
-    """Each event id once (a redelivery repeats the id)."""
-    return latest_per_key(events, ["event_id"], ["received_at"])
+    """Each event once.  A redelivery repeats the event (id and content) with
+    a later arrival time; rows that share an id but differ in content are
+    different events and are all kept."""
+    return events.groupBy(*event_identity(events)).agg(
+        F.min("received_at").alias("received_at")).select(*events.columns)
 
 
 def run_partials(events: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 WITH ev AS (
   SELECT * EXCLUDE (rn)
-  FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at DESC) AS rn
+  FROM (SELECT *, row_number() OVER (PARTITION BY event_id, execution_guid, event_type, event_ts,
+                                       packagename, package_id, sproc_name, table_name,
+                                       machinename, userid, insert_count, update_count
+                                       ORDER BY received_at) AS rn
         FROM run_events) WHERE rn = 1),
 firsts AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY execution_guid

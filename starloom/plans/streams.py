@@ -48,10 +48,10 @@ def stream_journal_fact_load(spark: SparkSession, base_dir: str,
 def stream_run_audit(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Run audit kept current from streamed loader events (late and repeated ones too)."""
     root = root or work_folder(spark, "stream-audit")
-    events = stream_table(spark, base_dir, "run_events") \
-        .withColumn("_arrival", F.col("received_at").cast("timestamp")) \
+    source = stream_table(spark, base_dir, "run_events")
+    events = source.withColumn("_arrival", F.col("received_at").cast("timestamp")) \
         .withWatermark("_arrival", LATENESS) \
-        .dropDuplicatesWithinWatermark(["event_id"]) \
+        .dropDuplicatesWithinWatermark(audit.event_identity(source)) \
         .drop("_arrival")
     writer = RunPartialsWriter(spark, f"{root}/run_partials")
     run_to_end(events.writeStream.foreachBatch(writer), f"{root}/_checkpoint")
