@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from starloom.functions.timefn import month_start
 from starloom.operators.dedupe import distinct_records
+from starloom.operators.lookup import versioned_left_join
 from starloom.plans import ledger
+from starloom.session import cut_lineage
 from starloom.sources.tables import read_table
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 HEAVY_SHARE = 0.01
+# Stand-in for a missing account or user in the model's join keys.
+NO_VALUE = "\u0000"
 
 
 def approx_distinct_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,15 +76,24 @@ def unusual_posting_detection(spark: SparkSession, base_dir: str,
                         weekend.alias("_we"),
                         (F.datediff(F.col("load_datetime").cast("date"), F.col("posting_date"))
                          > 60).cast("double").alias("_late"))
-    acct = lines.groupBy("gl_string").agg(
+    lines = lines.withColumn("_acct", F.coalesce(F.col("gl_string"), F.lit(NO_VALUE))) \
+        .withColumn("_user", F.coalesce(F.col("entered_by"), F.lit(NO_VALUE)))
+    acct = cut_lineage(lines.groupBy("_acct").agg(
         F.avg("_la").alias("_mu"), F.stddev_samp("_la").alias("_sd"),
         F.count(F.lit(1)).alias("_n"), F.avg("_we").alias("_we_rate"),
-        F.avg("_late").alias("_late_rate"))
-    pair = lines.groupBy("gl_string", "entered_by").agg(F.count(F.lit(1)).alias("_pn"))
-    scored = lines.join(acct, ["gl_string"], "left").join(
-        pair, on=[lines.gl_string.eqNullSafe(pair.gl_string),
-                  lines.entered_by.eqNullSafe(pair.entered_by)], how="left") \
-        .drop(pair.gl_string).drop(pair.entered_by)
+        F.avg("_late").alias("_late_rate")))
+    pair = cut_lineage(lines.groupBy("_acct", "_user").agg(F.count(F.lit(1)).alias("_pn")))
+    # The statistics tables have one row per account (or account and user); they
+    # are joined back with a size-checked broadcast, which keeps a hot account
+    # such as the suspense account from landing in one task.
+    def attach(df, stats, keys, cols):
+        joined = versioned_left_join(df, stats, keys, keys, None, cols)
+        for c in cols:
+            joined = joined.withColumn(c, F.col(f"_d_{c}"))
+        return joined.drop(*[c for c in joined.columns if c.startswith("_d_")])
+
+    scored = attach(lines, acct, ["_acct"], ["_mu", "_sd", "_n", "_we_rate", "_late_rate"])
+    scored = attach(scored, pair, ["_acct", "_user"], ["_pn"])
     z = F.when(F.col("_sd") > 0, F.abs(F.col("_la") - F.col("_mu")) / F.col("_sd")).otherwise(0.0)
     rarity = -F.log((F.col("_pn") + 1) / (F.col("_n") + 2)) / F.log(F.lit(10.0))
     timing = (F.col("_we") * -F.log10(F.col("_we_rate") + 0.01)
