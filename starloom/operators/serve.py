@@ -34,3 +34,21 @@ def day_calendar(first: Column, last: Column) -> Column:
 def exact_sum(col: Column) -> Column:
     """Sum of non-NULL amounts as ``decimal(38,2)``; 0 over nothing."""
     return F.coalesce(F.sum(col), F.lit(0)).cast("decimal(38,2)")
+
+
+def measure_by_version_attribute(facts: DataFrame, dim: DataFrame, surrogate_key: str,
+                                 fact_keys: Sequence[str], dim_keys: Sequence[str], at: Column,
+                                 attribute: str, measure: Column, out_count: str = "facts",
+                                 out_sum: str = "total") -> DataFrame:
+    """Count and sum a measure per attribute of the dimension version valid at ``at``.
+
+    Each fact row is resolved to the version valid at its own time (misses
+    go to the unknown member), the attribute is attached by surrogate key,
+    and the sum is exact (``decimal(38,2)``).
+    """
+    from starloom.operators.lookup import lookup_key
+
+    keyed = lookup_key(facts, dim, surrogate_key, fact_keys, dim_keys, "_dim_key", at=at)
+    with_attr = attach_dimension(keyed, dim, "_dim_key", surrogate_key, [attribute])
+    return with_attr.groupBy(F.col(f"dim_{attribute}").alias(attribute)).agg(
+        F.count(F.lit(1)).alias(out_count), exact_sum(measure).alias(out_sum))
