@@ -72,3 +72,25 @@ def test_batchwise_loader_resumes_and_matches(spark, sf0001):
     assert _rows(again) == _rows(want)
     events = spark.read.parquet(os.path.join(root, "_logs", "run_events"))
     assert events.where("event_type = 'start'").select("batch_no").distinct().count() == len(batches)
+
+
+def test_failed_check_publishes_nothing_and_logs_one_failure(spark, sf0001):
+    import pytest
+
+    from starloom.operators.checks import CheckFailed
+
+    root = _root()
+    loader = AccountDimensionLoader(spark, sf0001, root)
+    batches = sorted(loader.batch_times())
+    first = ledger.account_dimension_load(spark, sf0001, through_batch=batches[0])
+    # Corrupt the published state: one account gets a second current version.
+    row = first.table.where("account_key = 1")
+    corrupt = first.table.unionByName(row.withColumn("account_key", F.lit(10_000).cast("bigint")))
+    loader.table.publish(loader.table.prepare([batches[0]], corrupt, first.changes))
+    before = sorted(tuple(r) for r in loader.table.current().collect())
+    with pytest.raises(CheckFailed):
+        AccountDimensionLoader(spark, sf0001, root).run(until=batches[1])
+    assert loader.table.published_batches() == {batches[0]}
+    assert sorted(tuple(r) for r in loader.table.current().collect()) == before
+    failures = spark.read.parquet(os.path.join(root, "_logs", "load_failures"))
+    assert failures.count() == 1
