@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starloom.operators import scd
 from starloom.operators.dedupe import latest_per_key
 from starloom.plans import ledger
-from starloom.plans.runner import AccountDimensionLoader, JournalFactLoader
+from starloom.plans.runner import (AccountDimensionLoader, FlatAccountDimensionLoader,
+                                   JournalFactLoader, StagingLoader)
 from starloom.sources.tables import read_table
 
 
@@ -91,3 +92,66 @@ def run_active_loads(spark: SparkSession, base_dir: str) -> DataFrame:
         counts = counts.unionByName(p)
     return config.select("package_name", "table_name").join(counts, "table_name", "inner") \
         .select("package_name", "batch_no", "insert_count", "update_count")
+
+
+# Packages by the table they load, in dependency order, with their prerequisites.
+DEPENDS_ON = {
+    "gl_account": (),
+    "gl_line": (),
+    "dim_gl_account": ("gl_account",),
+    "dim_gl_account_flat": ("gl_account",),
+    "fact_gl_entry": ("gl_line", "dim_gl_account"),
+}
+
+
+def ledger_loaders(spark: SparkSession, base_dir: str, root: str) -> dict:
+    """The loader of every ledger table, sharing one state folder."""
+    accounts = read_table(spark, base_dir, "account_extracts")
+    lines = read_table(spark, base_dir, "journal_lines")
+    dimension = AccountDimensionLoader(spark, base_dir, root)
+    return {
+        "gl_account": StagingLoader(spark, accounts, ["gl_string"], ledger.ACCOUNT_STAGE_COLUMNS,
+                                    root, "gl_account", "pkg_merge_stg_gl_account",
+                                    "gl.usp_merge_gl_account"),
+        "gl_line": StagingLoader(spark, lines, ["journal_id", "line_no"],
+                                 ledger.JOURNAL_STAGE_COLUMNS, root, "gl_line",
+                                 "pkg_merge_stg_gl_line", "gl.usp_merge_gl_line"),
+        "dim_gl_account": dimension,
+        "dim_gl_account_flat": FlatAccountDimensionLoader(spark, base_dir, root),
+        "fact_gl_entry": JournalFactLoader(spark, base_dir, root, dimension),
+    }
+
+
+def run_ledger_loads(spark: SparkSession, base_dir: str, root: str,
+                     until: int | None = None) -> DataFrame:
+    """Run every active ledger package on its pending batches, in dependency order.
+
+    Each package publishes its pending batches all or nothing and writes run
+    events; a package that fails is logged and its dependents are skipped.
+    Returns the published counts per package and batch (zero counts NULL).
+    """
+    config = read_table(spark, base_dir, "etl_config").where(
+        F.col("is_active") & F.col("table_name").isin(*PACKAGE_TABLES))
+    packages = {r["table_name"]: r["package_name"]
+                for r in config.select("table_name", "package_name").collect()}
+    loaders = ledger_loaders(spark, base_dir, root)
+    failed: set[str] = set()
+    for table, needs in DEPENDS_ON.items():
+        if table not in packages:
+            continue
+        if any(n in failed for n in needs):
+            failed.add(table)
+            continue
+        try:
+            loaders[table].run(until=until)
+        except Exception:
+            failed.add(table)
+    parts = [loaders[t].table.counts().select(
+        F.lit(packages[t]).alias("package_name"), "batch_no",
+        F.when(F.col("insert_count") > 0, F.col("insert_count")).alias("insert_count"),
+        F.when(F.col("update_count") > 0, F.col("update_count")).alias("update_count"))
+        for t in DEPENDS_ON if t in packages and t not in failed]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -135,6 +135,15 @@ class AccountDimensionLoader(BatchLoader):
             raise CheckFailed("more than one current version of an account")
 
 
+class FlatAccountDimensionLoader(AccountDimensionLoader):
+    """Type 1 account dimension: with no Type 2 columns no version ever ends."""
+
+    package = "pkg_load_dim_gl_account_t1"
+    sproc = "dbo.usp_load_dim_gl_account_flat"
+    target = "dim_gl_account_flat"
+    spec = ledger.ACCOUNT_FLAT_SPEC
+
+
 class JournalFactLoader(BatchLoader):
     """Journal fact, one batch at a time, after the same dimension batch."""
 

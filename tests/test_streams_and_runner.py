@@ -4,7 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starloom.plans import ledger, operations, ingest, resume, streams
-from starloom.plans.runner import AccountDimensionLoader
+from starloom.plans.runner import AccountDimensionLoader, FlatAccountDimensionLoader
 
 
 def _rows(df, cols=None):
@@ -94,3 +94,11 @@ def test_failed_check_publishes_nothing_and_logs_one_failure(spark, sf0001):
     assert sorted(tuple(r) for r in loader.table.current().collect()) == before
     failures = spark.read.parquet(os.path.join(root, "_logs", "load_failures"))
     assert failures.count() == 1
+
+
+def test_batchwise_ledger_run_counts_equal_one_pass_counts(spark, sf0001):
+    root = _root()
+    got = resume.run_ledger_loads(spark, sf0001, root)
+    assert _rows(got) == _rows(resume.run_active_loads(spark, sf0001))
+    flat = FlatAccountDimensionLoader(spark, sf0001, root).table.current()
+    assert _rows(flat) == _rows(ledger.load_account_dimension_type1(spark, sf0001))
