@@ -10,7 +10,7 @@ merge compares one value instead of many.  Two encodings exist:
 * the *plain* form: values joined with ``|``, NULLs skipped, nothing
   escaped.  ``('a', NULL)`` and ``(NULL, 'a')`` collide in it, as do
   ``('a|b', 'c')`` and ``('a', 'b|c')``.  It exists for compatibility with
-  digests computed by the classic templates.
+  digests computed by conventional SQL loaders.
 
 All expressions are built-in Spark functions, so they run inside
 whole-stage code generation.
