@@ -54,9 +54,12 @@ def publish_mart(df: DataFrame, path: str) -> None:
 def trial_balance_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Period movement and closing balance of every account, every month."""
     fact = ledger.load_journal_fact(spark, base_dir)
-    monthly = fact.groupBy("gl_string", month_start(F.col("posting_date")).alias("month")) \
-        .agg(exact_sum(F.col("amount")).alias("period_net"))
-    last_month = fact.agg(F.max(month_start(F.col("posting_date")))).first()[0]
+    # One row per account and month: small, and read twice below, so it is
+    # materialized once instead of recomputing the fact.
+    monthly = cut_lineage(
+        fact.groupBy("gl_string", month_start(F.col("posting_date")).alias("month"))
+        .agg(exact_sum(F.col("amount")).alias("period_net")))
+    last_month = monthly.agg(F.max("month")).first()[0]
     spans = monthly.groupBy("gl_string").agg(F.min("month").alias("first_month"))
     calendar = spans.select(F.col("gl_string").alias("_g"), F.explode(month_calendar(
         F.col("first_month"), F.lit(last_month))).alias("_m"))
