@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import scd
 from starloom.operators.dedupe import latest_per_key
-from starloom.operators.fact import fact_history, first_arrival_keys
+from starloom.operators.fact import fact_changes, fact_history, first_arrival_keys
 from starloom.operators.lookup import lookup_key
 from starloom.session import cut_lineage
 from starloom.sources.tables import read_table
@@ -248,8 +248,8 @@ def load_journal_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def journal_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per journal line a batch inserts or changes."""
-    res = fact_history(journal_batches(spark, base_dir), JOURNAL_SPEC)
-    return res.changes.select("batch_no", "journal_id", "line_no", "action_type")
+    feed = fact_changes(journal_batches(spark, base_dir), JOURNAL_SPEC)
+    return feed.select("batch_no", "journal_id", "line_no", "action_type")
 
 
 def assign_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,7 +262,7 @@ def assign_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert and update counts per target and batch; a zero count is NULL."""
     dim_feed = account_dimension_load(spark, base_dir).changes
-    fact_feed = fact_history(journal_batches(spark, base_dir), JOURNAL_SPEC).changes
+    fact_feed = fact_changes(journal_batches(spark, base_dir), JOURNAL_SPEC)
     dim_batches = read_table(spark, base_dir, "account_extracts").select("batch_no").distinct()
     fact_batches = read_table(spark, base_dir, "journal_lines").select("batch_no").distinct()
     return action_counts(dim_feed, dim_batches, DIMENSION_TARGET).unionByName(

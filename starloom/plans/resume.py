@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import scd
+from starloom.operators.fact import fact_changes
 from starloom.operators.dedupe import latest_per_key
 from starloom.plans import ledger
 from starloom.plans.runner import (AccountDimensionLoader, FlatAccountDimensionLoader,
@@ -76,8 +77,8 @@ def run_active_loads(spark: SparkSession, base_dir: str) -> DataFrame:
         "dim_gl_account_flat": (feed_counts(scd.type1_history(acct_batches,
                                                               ledger.ACCOUNT_FLAT_SPEC).changes),
                                 accounts),
-        "fact_gl_entry": (feed_counts(ledger.fact_history(
-            ledger.prepare_journal_batches(lines), ledger.JOURNAL_SPEC).changes), lines),
+        "fact_gl_entry": (feed_counts(fact_changes(
+            ledger.prepare_journal_batches(lines), ledger.JOURNAL_SPEC)), lines),
     }
     parts = []
     for table, (counts, source) in per_table.items():
