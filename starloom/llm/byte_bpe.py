@@ -10,20 +10,18 @@ from __future__ import annotations
 
 import base64
 import heapq
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from starloom.llm.arrow import map_rows
+from starloom.llm.characters import SPACE, character_classes, code_points
 from starloom.llm.textbytes import gather_ranges, hash_words, mix, row_slices, text_buffer
 
-SLICE_BYTES = 4 << 20
-CACHED_WORDS = 300_000
-SPACE, LETTER, NUMBER, OTHER = range(4)
+SLICE_BYTES = 2 << 20
+CACHED_WORDS = 200_000
 #: Endings that stay with their apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -67,17 +65,6 @@ class PerfectHash:
         return self._slots(keys, self.seeds[(keys % np.uint64(self.buckets)).astype(np.int64)])
 
 
-@lru_cache(1)
-def character_classes() -> np.ndarray:
-    """The class of every code point: white space, letter, number or other."""
-    table = np.full(0x110000, OTHER, np.uint8)
-    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for found in regex.finditer(pattern, everything):
-            table[ord(found.group()[0]):ord(found.group()[-1]) + 1] = kind
-    return table
-
-
 def split_pretokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Byte positions at which pre-tokens start; every byte belongs to one.
 
@@ -87,8 +74,7 @@ def split_pretokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     if not len(data):
         return np.zeros(0, np.int64)
-    codes = np.frombuffer(data.tobytes().decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass"), np.uint32)
-    places = np.flatnonzero((data & 0xC0) != 0x80)
+    codes, places = code_points(data)
     first = np.zeros(len(codes) + 1, bool)
     first[np.searchsorted(places, offsets[offsets < len(data)])] = True
     first[-1] = True

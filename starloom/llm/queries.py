@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.byte_bpe import decode_tokens, encode_documents
 from starloom.llm.decontamination import benchmark_matches
+from starloom.llm.language_id import identify_languages, train_language_model
+from starloom.llm.personal_data import KINDS, find_personal_data, train_span_field
+from starloom.llm.toxicity import SAMPLE_ROWS, score_toxicity, train_toxicity_model
 from starloom.sources.tables import read_table
 
 
@@ -37,3 +40,41 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, ranks_path: str | None = No
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"), "token_ids")
     return decode_tokens(digests, path).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _fold(parts: int):
+    """A document's fold for held-out tests: a checksum of its id, modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main language of each document; fold 2 of 4 is held out of training."""
+    documents = read_table(spark, sf_dir, "documents")
+    model = train_language_model(documents.where(_fold(4) != 2))
+    return identify_languages(documents, model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score", "spans")
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of the personal data in each document."""
+    documents = read_table(spark, sf_dir, "documents")
+    found = find_personal_data(documents, train_span_field(documents))
+    sure = F.filter("spans", lambda s: s.by_pattern)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [F.size(F.filter(sure, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score of each document; fold 1 of 3 is held out of training.
+
+    The labels to learn from are drawn first (a bounded number, by a hash of
+    the id), so only their documents are joined.
+    """
+    documents = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").where((_fold(3) != 1) & F.col("toxic").isNotNull())
+    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
+    drawn = labels.select("doc_id", "toxic").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_ROWS)
+    model = train_toxicity_model(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
+    return score_toxicity(documents, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
