@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from starloom.llm.byte_bpe import decode_tokens, encode_documents
 from starloom.llm.decontamination import benchmark_matches
+from starloom.llm.embedding_dedup import link_embeddings
 from starloom.llm.language_id import identify_languages, train_language_model
 from starloom.llm.personal_data import KINDS, find_personal_data, train_span_field
+from starloom.llm.simhash import near_duplicates
 from starloom.llm.toxicity import SAMPLE_ROWS, score_toxicity, train_toxicity_model
 from starloom.sources.tables import read_table
 
@@ -78,3 +80,15 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = train_toxicity_model(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
     return score_toxicity(documents, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and near-duplicate group."""
+    found = near_duplicates(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of close vectors, its group, and whether it is kept."""
+    found = link_embeddings(read_table(spark, sf_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

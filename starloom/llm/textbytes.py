@@ -98,16 +98,39 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(np.add.reduceat(terms, first) + lengths.astype(np.uint64))
 
 
-def hash_windows(words: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each window of ``length`` consecutive word hashes."""
-    count = len(words) - length + 1
-    if count <= 0:
+def hash_windows(values: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each window of ``length`` consecutive values.
+
+    Hashes of windows twice as long come from two shorter ones, so the work
+    grows with the logarithm of the length.
+    """
+    if len(values) < length:
         return np.zeros(0, np.uint64)
-    total = np.zeros(count, np.uint64)
-    for j in range(length):
-        total *= _FACTOR
-        total += words[j:j + count]
-    return mix(total)
+    total, done = None, 0
+    part, size = values, 1
+    while True:
+        if length & size:
+            if total is None:
+                total = part
+            else:
+                count = len(part) - done
+                total = part[:count] * _power(done) + total[size:size + count]
+            done += size
+        if done == length:
+            return mix(total[:len(values) - length + 1])
+        part, size = part[:-size] * _power(size) + part[size:], 2 * size
+
+
+def _power(exponent: int) -> np.uint64:
+    return np.uint64(pow(int(_FACTOR), exponent, 1 << 64))
+
+
+def sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest of each ``length`` consecutive values."""
+    size = 1
+    while 2 * size <= length:
+        values, size = np.minimum(values[:-size], values[size:]), 2 * size
+    return np.minimum(values[:len(values) - length + size], values[length - size:]) if length > size else values
 
 
 def gather_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
