@@ -21,7 +21,7 @@ from starloom.llm.links import Groups, connected_components, map_buckets
 from starloom.session import cut_lineage
 
 MIN_COSINE = 0.9
-BLOCK_SIZE = 8
+BLOCK_SIZE = 16
 #: Rounding may not push a pair out of every block.
 SLACK = 1e-9
 
@@ -65,6 +65,19 @@ def _cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (one * other).sum(1) / np.sqrt((one * one).sum(1) * (other * other).sum(1))
 
 
+def _within(own: np.ndarray, ones: np.ndarray, others: np.ndarray, limit: float):
+    """Pairs of members whose squared distance in a block is within the limit.
+
+    One matrix product gives the distances of 512 members to all others.
+    """
+    norms = (own * own).sum(1)[:, None]
+    left = np.hstack([-2 * own, norms, np.ones_like(norms)])[ones].astype(np.float32)
+    right = np.hstack([own, np.ones_like(norms), norms])[others].astype(np.float32).T
+    for first in range(0, len(ones), 512):
+        rows, columns = np.nonzero(left[first:first + 512] @ right <= np.float32(limit + 1e-5))
+        yield ones[first + rows], others[columns]
+
+
 def _compare(spaces: Subspaces):
     """Links and link counts among the vectors of two slabs of a block."""
     def work(table: pa.Table, same: bool) -> pa.RecordBatch:
@@ -72,30 +85,26 @@ def _compare(spaces: Subspaces):
         home, second = table.column("home").to_numpy(), table.column("second").to_numpy()
         block, vectors = table.column("block")[0].as_py(), _vectors(table.column("embedding"))
         rotated = spaces.rotate(vectors)
-        start, limit = int(spaces.starts[block]), spaces.budgets[block]
-        own = rotated[:, start:start + BLOCK_SIZE]
-        norms = (own * own).sum(1)
+        own = rotated[:, int(spaces.starts[block]):int(spaces.starts[block]) + BLOCK_SIZE]
+        members = lambda here, part: np.flatnonzero((home == here) & (second == part))
+        sides = [(True, True), (True, False)] if same else [(True, True), (True, False), (False, True)]
         groups, counts, src, dst = Groups(len(ids)), np.zeros(len(ids), np.int64), [], []
-        for first in range(0, len(ids), 256):
-            part = slice(first, first + 256)
-            near = norms[part, None] + norms - 2 * own[part] @ own.T <= limit + 1e-9
-            near &= home[part, None] | home
-            near &= (second[part, None] != second) if not same else True
-            near &= np.arange(len(ids)) > np.arange(first, min(first + 256, len(ids)))[:, None]
-            rows, others = np.nonzero(near)
-            rows += first
-            sure = np.zeros(len(rows), bool)
-            for at in range(0, len(rows), 1 << 16):
-                a, b = rows[at:at + (1 << 16)], others[at:at + (1 << 16)]
-                sure[at:at + (1 << 16)] = spaces.owned(rotated[a], rotated[b], block) & (_cosines(vectors[a], vectors[b]) >= spaces.min_cosine)
-            rows, others = rows[sure], others[sure]
-            np.add.at(counts, rows, copies[others])
-            np.add.at(counts, others, copies[rows])
-            cuts = np.flatnonzero(np.diff(rows)) + 1
-            for row, linked in zip(rows[np.append(0, cuts)].tolist() if len(rows) else (), np.split(others, cuts)):
-                new = groups.join(row, linked)
-                src += [ids[row]] * len(new)
-                dst += ids[new].tolist()
+        for one, other in sides:
+            for rows, others in _within(own, members(one, False), members(other, not same), spaces.budgets[block]):
+                if same and other:
+                    rows, others = rows[rows < others], others[rows < others]
+                sure = np.zeros(len(rows), bool)
+                for at in range(0, len(rows), 1 << 15):
+                    a, b = rows[at:at + (1 << 15)], others[at:at + (1 << 15)]
+                    sure[at:at + (1 << 15)] = spaces.owned(rotated[a], rotated[b], block) & (_cosines(vectors[a], vectors[b]) >= spaces.min_cosine)
+                rows, others = rows[sure], others[sure]
+                np.add.at(counts, rows, copies[others])
+                np.add.at(counts, others, copies[rows])
+                cuts = np.flatnonzero(np.diff(rows)) + 1
+                for row, linked in zip(rows[np.append(0, cuts)].tolist() if len(rows) else (), np.split(others, cuts)):
+                    new = groups.join(row, linked)
+                    src += [ids[row]] * len(new)
+                    dst += ids[new].tolist()
         linked = np.flatnonzero(counts)
         return pa.RecordBatch.from_arrays([
             pa.array([*src, *ids[linked].tolist()], pa.int64()), pa.array([*dst, *[None] * len(linked)], pa.int64()),

@@ -17,6 +17,8 @@ from starloom.llm.embedding_dedup import link_embeddings
 from starloom.llm.language_id import identify_languages, train_language_model
 from starloom.llm.personal_data import KINDS, find_personal_data, train_span_field
 from starloom.llm.simhash import near_duplicates
+from starloom.llm.substring_dedup import repeated_spans
+from starloom.llm.suffix_dedup import repeated_strings
 from starloom.llm.toxicity import SAMPLE_ROWS, score_toxicity, train_toxicity_model
 from starloom.sources.tables import read_table
 
@@ -92,3 +94,25 @@ def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector's number of close vectors, its group, and whether it is kept."""
     found = link_embeddings(read_table(spark, sf_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_word_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without word sequences of earlier ones."""
+    found = repeated_spans(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_words", _covered("spans").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without byte strings that occur elsewhere."""
+    found = repeated_strings(read_table(spark, sf_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", _covered("spans").alias("n_removed"), (F.size("spans") / 2).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _covered(spans: str):
+    """The total length of alternating starts and ends.
+
+    Each step subtracts the total so far, which flips its sign twice per span.
+    """
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, at: at - total)
