@@ -37,5 +37,11 @@ def keep_rows(df: DataFrame, column: str, keep: Callable[[pa.Array], object]) ->
     return df.mapInArrow(kept, df.schema)
 
 
+def strings(column: pa.Array) -> Iterator[str | None]:
+    """The values of a text column, a few hundred at a time in memory."""
+    for first in range(0, len(column), 256):
+        yield from column.slice(first, 256).to_pylist()
+
+
 def _array(values) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)

@@ -52,10 +52,11 @@ class Blocks:
     buckets: int
 
     @classmethod
-    def of(cls, documents: DataFrame) -> Blocks:
+    def of(cls, documents: DataFrame, parts: int = 1) -> Blocks:
+        """Deal documents to blocks of BLOCK_BYTES / ``parts``."""
         total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + total // BLOCK_BYTES))
-        return cls(documents.select(block.alias("block"), "doc_id", "text"), 1 + total // (4 * BLOCK_BYTES))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + parts * total // BLOCK_BYTES))
+        return cls(documents.select(block.alias("block"), "doc_id", "text"), 1 + parts * total // (4 * BLOCK_BYTES))
 
     def ask(self, work: Callable[[pa.Table, pa.Table], list[tuple]], replies: DataFrame | None = None) -> DataFrame:
         """Questions of each block: rows of (block, bucket, keys, extra)."""

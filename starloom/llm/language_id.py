@@ -25,7 +25,7 @@ TRIGRAM_BITS = 16
 SWITCH_PENALTY = 8.0
 #: No single word counts more than this against a language.
 WORD_LIMIT = 6.0
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 #: First code points of the script ranges; each ends where the next begins.
 SCRIPT_STARTS = {
     "common": 0, "latin": 0x41, "greek": 0x370, "cyrillic": 0x400, "armenian": 0x530, "hebrew": 0x590, "arabic": 0x600,
@@ -141,14 +141,16 @@ class LanguageModel:
         data, offsets = text_buffer(column)
         languages, shares, spans = [], [], []
         for first, last in row_slices(offsets, GROUP_BYTES):
-            parts = []
+            parts, scores = [], []
             for a, b in row_slices(offsets[first:last + 1]):
                 own = offsets[first + a:first + b + 1]
                 parts.append(Words(data[own[0]:own[-1]], own - own[0]))
+                scores.append(self.word_scores(parts[-1]))
+                del parts[-1].trigrams
             counts = np.concatenate([np.bincount(w.rows, minlength=len(w.text_starts)) for w in parts])
             rows = np.repeat(np.arange(last - first), counts)
             lengths = np.concatenate([w.lengths for w in parts])
-            path = self.best_path(np.concatenate([self.word_scores(w) for w in parts]), counts)
+            path = self.best_path(np.concatenate(scores), counts)
             many = len(self.scores)
             letters = np.bincount(rows * many + path, lengths, (last - first) * many).reshape(-1, many)
             total, main = letters.sum(1), letters.argmax(1)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrow import map_rows
+from starloom.llm.arrow import map_rows, strings
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS, SAMPLE_CHARS, SAMPLE_STRETCHES = 400, 10_000, 600
@@ -224,7 +224,7 @@ def find_personal_data(documents: DataFrame, field: SpanField) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast(field)
 
     def find(batch):
-        spans = [[(kind, start, end, sure) for start, kind, end, sure in sent.value.find(text or "")] for text in batch.column("text").to_pylist()]
+        spans = [[(kind, start, end, sure) for start, kind, end, sure in sent.value.find(text or "")] for text in strings(batch.column("text"))]
         return {"doc_id": batch.column("doc_id"), "spans": pa.array(spans, pa.list_(SPAN))}
 
     return map_rows(documents, ["doc_id", "text"], "doc_id long, spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>", find)
@@ -248,7 +248,7 @@ def redact_documents(documents: DataFrame, field: SpanField) -> DataFrame:
 
     def clean(batches):
         for batch in batches:
-            texts = pa.array([redact(text, sent.value) for text in batch.column("text").to_pylist()], batch.schema.field("text").type)
+            texts = pa.array([redact(text, sent.value) for text in strings(batch.column("text"))], batch.schema.field("text").type)
             yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
     return documents.mapInArrow(clean, documents.schema)

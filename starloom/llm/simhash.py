@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrow import map_rows
+from starloom.llm.arrow import map_rows, strings
 from starloom.llm.links import connected_components, link_within_buckets
 from starloom.session import cut_lineage
 
@@ -58,7 +58,7 @@ def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (as a signed 64-bit number) of each row."""
     return map_rows(documents, ["doc_id", "text"], "doc_id long, fingerprint long", lambda batch: {
         "doc_id": batch.column("doc_id"),
-        "fingerprint": pa.array([_signed(fingerprint(t, shingle)) for t in batch.column("text").to_pylist()], pa.int64())})
+        "fingerprint": pa.array([_signed(fingerprint(t, shingle)) for t in strings(batch.column("text"))], pa.int64())})
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:

@@ -140,7 +140,7 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < 2 * PERIOD:
         raise ValueError(f"length must be {2 * PERIOD} at least")
-    blocks = Blocks.of(documents)
+    blocks = Blocks.of(documents, 3)
     buckets = blocks.buckets = 4 * blocks.buckets
 
     def ask_names(table, _):
