@@ -44,7 +44,7 @@ class WordGraph:
         self.edge = edge
         grams = hash_windows(self.words, min(ANCHOR, edge))
         self.at = np.flatnonzero(self.rows[edge - 1:] == self.rows[:len(self.rows) - edge + 1]) if len(self.rows) >= edge else np.zeros(0, np.int64)
-        self.paths = sliding_minimum(grams, edge - min(ANCHOR, edge) + 1)[self.at] if len(self.at) else np.zeros(0, np.uint64)
+        self.paths = mix(sliding_minimum(grams, edge - min(ANCHOR, edge) + 1))[self.at] if len(self.at) else np.zeros(0, np.uint64)
         self.owner = self.rows[self.at]
 
     def edges(self, told: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.llm.exchange import Blocks, answer, contains, keys_of, pack, shared_keys, split
-from starloom.llm.textbytes import hash_windows, row_slices, sliding_minimum, text_buffer
+from starloom.llm.textbytes import hash_windows, mix, row_slices, sliding_minimum, text_buffer
 
 LENGTH, NAME = 200, 32
 PERIOD = 32
@@ -118,7 +118,7 @@ class ByteText:
                 rows = np.repeat(np.arange(len(whole)), whole)
                 place = np.arange(len(rows)) - np.repeat(np.cumsum(whole) - whole, whole) + own[rows]
                 at.append(place + self.offsets[first])
-                names.append(sliding_minimum(grams, length - NAME + 1)[place])
+                names.append(mix(sliding_minimum(grams, length - NAME + 1))[place])
                 low = np.uint64((1 << len(grams).bit_length()) - 1)
                 marked = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
                 places.append((sliding_minimum(marked, length - NAME + 1)[place] & low).astype(np.int64) + self.offsets[first])

@@ -126,7 +126,10 @@ def _power(exponent: int) -> np.uint64:
 
 
 def sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
-    """The smallest of each ``length`` consecutive values."""
+    """The smallest of each ``length`` consecutive values.
+
+    Minima of hashes crowd near zero; ``mix`` spreads them again.
+    """
     size = 1
     while 2 * size <= length:
         values, size = np.minimum(values[:-size], values[size:]), 2 * size
