@@ -117,4 +117,4 @@ def hash_prefix_value(hex_hash: Column, digits: int = 15) -> Column:
     Fifteen digits are 60 bits, so the value fits a ``bigint`` and a sum
     over a table fits ``decimal(38,0)`` exactly.
     """
-    return F.conv(F.substring(hex_hash, 1, digits), 16, 10).cast("decimal(20,0)")
+    return F.conv(F.substring(hex_hash, 1, digits), 16, 10).cast("decimal(28,0)")

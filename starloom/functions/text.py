@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Account string layout: company (4 digits), account (4), department (3).
-GL_STRING_PATTERN = r"^[0-9]{4}-[0-9]{4}-[0-9]{3}$"
+GL_STRING_PATTERN = r"^[0-9]{4}-[0-9]{4}-[0-9]{3}\z"
 
 
 def bracket(name: Column) -> Column:

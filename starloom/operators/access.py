@@ -108,8 +108,7 @@ def permission_statements(permissions: DataFrame, principals: DataFrame,
     return p.select("db_name", stmt.alias("statement")).distinct()
 
 
-def role_closure(members: DataFrame, principals: DataFrame, checkpoint, max_depth: int = 64
-                 ) -> DataFrame:
+def role_closure(members: DataFrame, principals: DataFrame, checkpoint) -> DataFrame:
     """Direct and inherited memberships with the shortest chain length.
 
     Breadth-first: layer ``d+1`` joins the pairs first found at layer ``d``
@@ -125,7 +124,7 @@ def role_closure(members: DataFrame, principals: DataFrame, checkpoint, max_dept
     known = checkpoint(frontier)
     frontier = known
     depth = 1
-    while depth < max_depth:
+    while True:
         step = (frontier.select("db_name", "member_principal_id",
                                 F.col("role_principal_id").alias("_via"))
                 .join(links.select("db_name", F.col("member_principal_id").alias("_via"),

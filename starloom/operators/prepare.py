@@ -35,7 +35,7 @@ def conform_table(df: DataFrame, schema: T.StructType, sources: Mapping[str, Col
     return df.select(*out)
 
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_amount_text(text: Column, scale: int = 2) -> tuple[Column, Column]:

@@ -57,7 +57,7 @@ class PublishedTable:
         log = self.log()
         if log is None:
             return None
-        return log.orderBy(F.col("batch_no").desc(), F.col("published_at").desc()).first()
+        return log.orderBy(F.col("published_at").desc(), F.col("batch_no").desc()).first()
 
     def current(self) -> DataFrame:
         """The latest published snapshot (an empty table before the first batch)."""

@@ -424,7 +424,7 @@ def type2_changes(dim: DataFrame, batch: DataFrame, spec: DimensionSpec,
 def expire_versions(dim: DataFrame, batch: DataFrame, spec: DimensionSpec,
                     load_ts: Column) -> DataFrame:
     """The versions a batch's Type 2 changes end, as they stand afterwards."""
-    res = apply_dimension_batch(dim, batch, spec, load_ts, start_key=0)
+    res = apply_dimension_batch(dim, batch, spec, load_ts)
     keys = res.changes.where(F.col("step") == TYPE2_EXPIRE).select(spec.surrogate_key)
     return res.table.join(keys, spec.surrogate_key, "left_semi")
 

@@ -34,7 +34,7 @@ JOURNAL_STAGE_SCHEMA = T.StructType([
     T.StructField("last_updated_datetime", T.TimestampNTZType()),
 ])
 
-CURRENCY_PATTERN = r"^[A-Z]{3}$"
+CURRENCY_PATTERN = r"^[A-Z]{3}\z"
 MASK_SECRET_ENV = "STARLOOM_MASK_SECRET"
 
 

@@ -220,7 +220,7 @@ def fx_converted_journal_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select(
         "journal_id", "line_no", "posting_date", F.col("_ccy").alias("currency"), "amount",
         rate_date.alias("rate_date"), rate.alias("usd_rate"),
-        (F.col("amount").cast("double") / rate).alias("amount_usd"))
+        F.try_divide(F.col("amount").cast("double"), rate).alias("amount_usd"))
 
 
 def fx_rate_gaps(spark: SparkSession, base_dir: str) -> DataFrame:

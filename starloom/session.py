@@ -48,7 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder every "
                 "executor can reach")
         root = tempfile.mkdtemp(prefix="starloom-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root

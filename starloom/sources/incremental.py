@@ -9,6 +9,7 @@ extracted rows are published: a run stopped earlier re-reads the same rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,9 @@ class MarkStore:
     def latest(self, table_name: str):
         try:
             marks = self.spark.read.parquet(self.path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = (marks.where(F.col("table_name") == table_name)
                .orderBy(F.col("stored_seq").desc()).first())
@@ -99,5 +102,7 @@ def run_incremental_extract(spark: SparkSession, rows: DataFrame, config: DataFr
 def _seq_of(store: MarkStore) -> int:
     try:
         return store.spark.read.parquet(store.path).agg(F.max("stored_seq")).first()[0] or 0
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0

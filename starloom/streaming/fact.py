@@ -13,11 +13,10 @@ class JournalFactStream:
     """``foreachBatch`` writer for the journal fact.
 
     Every micro-batch is first landed (one folder per epoch, overwritten if
-    the epoch re-runs).  A batch number is complete once rows of a later
-    batch have arrived; complete batches are applied strictly in batch
-    order by the batch loader, which publishes each one all or nothing and
-    skips batches already published.  ``finish`` applies the rest once the
-    source is exhausted.
+    the epoch re-runs).  Rows of a batch may arrive in any micro-batch, so no
+    batch counts as complete until the source is exhausted.  ``finish`` then
+    applies all landed batches in order; the batch loader publishes them all
+    or nothing and skips batches already published.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, root: str):
@@ -37,16 +36,11 @@ class JournalFactStream:
         batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch") \
             .parquet(self.landing)
-        self.apply(final=False)
 
-    def apply(self, final: bool) -> DataFrame | None:
+    def finish(self) -> DataFrame | None:
         landed = self.landed()
         if landed is None:
             return None
-        newest = landed.agg(F.max("batch_no")).first()[0]
         loader = JournalFactLoader(self.spark, self.base_dir, f"{self.root}/tables",
                                    self.dimension, lines=landed)
-        return loader.run(until=None if final else newest - 1)
-
-    def finish(self) -> DataFrame:
-        return self.apply(final=True)
+        return loader.run()
