@@ -5,8 +5,8 @@ A global ``row_number()`` moves every row into one task, and
 rows are ordered by (group columns, natural-key hash): the hash's first hex
 digits split every group into balanced buckets, rows are numbered within
 each (group, bucket) by a window, and each cell is shifted by the running
-count of all earlier cells.  The running count is computed over the small
-table of cell counts (groups x buckets), never over table rows.
+count of all earlier cells.  The running count is computed over groups, then
+over the buckets of each group, never over table rows.
 
 Because bucket order agrees with hash order, the result equals
 ``row_number() OVER (ORDER BY group..., sha256(key text))`` -- a plain SQL
@@ -57,9 +57,13 @@ def assign_dense_keys(df: DataFrame, key_col: str, group_order: Sequence[str],
     numbered = hashed.withColumn(
         _POS, F.row_number().over(Window.partitionBy(*cell).orderBy(*order)))
     counts = hashed.groupBy(*cell).agg(F.count(F.lit(1)).alias(_CNT))
-    running = Window.orderBy(*cell).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*cell, F.coalesce(F.sum(_CNT).over(running), F.lit(0))
-                            .alias(_OFF))
+    before = lambda w, count: F.coalesce(
+        F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    groups = counts.groupBy(*group_order).agg(F.sum(_CNT).alias(_CNT)).select(
+        *group_order, before(Window.orderBy(*group_order), _CNT).alias(_OFF))
+    inside = before(Window.partitionBy(*group_order).orderBy(_BUCKET), _CNT)
+    offsets = counts.withColumn(_POS, inside).join(groups, list(group_order)).select(
+        *cell, (F.col(_OFF) + F.col(_POS)).alias(_OFF))
     start_col = F.lit(start) if isinstance(start, int) else start
     out = numbered.join(offsets, on=cell, how="left")
     return out.withColumn(key_col, (start_col + F.col(_OFF) + F.col(_POS)).cast("bigint")) \

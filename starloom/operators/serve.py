@@ -52,3 +52,9 @@ def measure_by_version_attribute(facts: DataFrame, dim: DataFrame, surrogate_key
     with_attr = attach_dimension(keyed, dim, "_dim_key", surrogate_key, [attribute])
     return with_attr.groupBy(F.col(f"dim_{attribute}").alias(attribute)).agg(
         F.count(F.lit(1)).alias(out_count), exact_sum(measure).alias(out_sum))
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a folder that doesn't exist yet and return it as read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

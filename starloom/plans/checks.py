@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import fill_missing
 from starloom.operators import checks
 from starloom.operators.dedupe import distinct_records
+from starloom.operators.fact import merged_values
 from starloom.operators.reconcile import reconcile
 from starloom.plans import ledger
 from starloom.sources.tables import read_table
@@ -126,7 +127,7 @@ def reconcile_dimension_to_staging(spark: SparkSession, base_dir: str) -> DataFr
 def reconcile_stage_to_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged journal lines against the journal fact, by counts and fingerprints."""
     staged = ledger.stage_journal_lines(spark, base_dir)
-    fact = ledger.load_journal_fact(spark, base_dir)
+    fact = merged_values(ledger.journal_batches(spark, base_dir), ledger.JOURNAL_SPEC)
     return reconcile(staged, fact, ["journal_id", "line_no"], JOURNAL_COMPARED)
 
 

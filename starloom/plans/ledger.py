@@ -246,6 +246,22 @@ def load_journal_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return journal_fact_load(spark, base_dir).table
 
 
+def posted_journal_lines(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Current values of every fact line, for reports that need no surrogate key.
+
+    The merges leave a line with the values of its latest staged row, so one
+    aggregation over the named columns finds them.  ``load_datetime`` is the
+    load time of the line's first batch.
+    """
+    carried = [c for c in columns if c not in (*JOURNAL_SPEC.natural_key, "load_datetime")]
+    found = [F.max(F.struct("batch_no", "record_id", *carried)).alias("_row")]
+    if "load_datetime" in columns:
+        found.append(F.min(F.struct("batch_no", -F.col("record_id"), "extracted_at")).alias("_first"))
+    lines = read_table(spark, base_dir, "journal_lines").groupBy(*JOURNAL_SPEC.natural_key).agg(*found)
+    values = {c: F.col(f"_row.{c}") for c in carried} | {"load_datetime": F.col("_first.extracted_at")}
+    return lines.select(*[values.get(c, F.col(c)).alias(c) for c in columns])
+
+
 def journal_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per journal line a batch inserts or changes."""
     feed = fact_changes(journal_batches(spark, base_dir), JOURNAL_SPEC)

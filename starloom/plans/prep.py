@@ -13,7 +13,9 @@ from starloom.functions.hashing import change_hash, hmac_sha256_hex, natural_key
 from starloom.functions.text import GL_STRING_PATTERN, cleanse_text
 from starloom.operators.dedupe import distinct_records
 from starloom.operators.prepare import conform_table, first_reason, parse_amount_text
+from starloom.operators.serve import publish
 from starloom.plans.ledger import ACCOUNT_TYPE1, ACCOUNT_TYPE2
+from starloom.session import work_folder
 from starloom.sources.tables import read_table
 
 # Declared staging schema of journal lines.
@@ -38,20 +40,26 @@ CURRENCY_PATTERN = r"^[A-Z]{3}\z"
 MASK_SECRET_ENV = "STARLOOM_MASK_SECRET"
 
 
-def conform_journal_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw journal lines shaped to the declared staging schema, repeats kept."""
+def conform_journal_lines(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Raw journal lines shaped to the declared staging schema, repeats kept.
+
+    The table is written to ``path`` (default: a fresh folder) and read from there.
+    """
     lines = read_table(spark, base_dir, "journal_lines")
-    return conform_table(
+    conformed = conform_table(
         lines, JOURNAL_STAGE_SCHEMA,
         sources={"source_record_id": F.col("record_id"),
                  "posting_datetime": F.col("posting_date").cast("timestamp_ntz")},
         defaults={"load_datetime": F.col("extracted_at"),
                   "last_updated_datetime": F.col("extracted_at")})
+    return publish(conformed, path or work_folder(spark, "journal-stage"))
 
 
-def write_conformed(df: DataFrame, path: str) -> None:
-    """Write a conformed table; Parquet keeps the declared schema."""
-    df.write.mode("overwrite").parquet(path)
+def _quarantined(rows: DataFrame, path: str | None) -> DataFrame:
+    """Write the rejected rows with their reason to ``path``; returns all rows."""
+    publish(rows.where(F.col("reject_reason").isNotNull()),
+            path or work_folder(rows.sparkSession, "quarantine"))
+    return rows
 
 
 def cleanse_account_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,21 +89,30 @@ def journal_natural_key_hash(spark: SparkSession, base_dir: str) -> DataFrame:
                        natural_key_hash(["journal_id", "line_no"]).alias("nk_hash"))
 
 
-def standardize_account_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accounts with parsed budgets and a reject reason for bad rows."""
+def standardize_account_extracts(spark: SparkSession, base_dir: str,
+                                 quarantine: str | None = None) -> DataFrame:
+    """Accounts with parsed budgets and a reject reason for bad rows.
+
+    Rejected rows are also written to ``quarantine`` (default: a fresh folder).
+    """
     rows = distinct_records(read_table(spark, base_dir, "account_extracts"))
     amount, malformed = parse_amount_text(F.col("budget_text"))
     gl = F.col("gl_string")
     reason = first_reason((gl.isNull(), "null_gl_string"),
                           (~gl.rlike(GL_STRING_PATTERN), "bad_gl_string"),
                           (malformed, "bad_budget"))
-    return rows.select("record_id", "batch_no", "gl_string", "company_code", "account_name",
-                       "account_type", "rollup_group", "normal_side", "owner_email",
-                       amount.alias("budget_amount"), reason.alias("reject_reason"))
+    return _quarantined(rows.select(
+        "record_id", "batch_no", "gl_string", "company_code", "account_name", "account_type",
+        "rollup_group", "normal_side", "owner_email", amount.alias("budget_amount"),
+        reason.alias("reject_reason")), quarantine)
+
 
+def standardize_journal_lines(spark: SparkSession, base_dir: str,
+                              quarantine: str | None = None) -> DataFrame:
+    """Journal lines with clean currency codes and a reject reason for bad rows.
 
-def standardize_journal_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Journal lines with clean currency codes and a reject reason for bad rows."""
+    Rejected rows are also written to ``quarantine`` (default: a fresh folder).
+    """
     rows = distinct_records(read_table(spark, base_dir, "journal_lines"))
     currency = F.upper(F.trim(F.col("currency")))
     gl = F.col("gl_string")
@@ -104,10 +121,10 @@ def standardize_journal_lines(spark: SparkSession, base_dir: str) -> DataFrame:
                           (F.col("amount").isNull(), "null_amount"),
                           (F.coalesce(~currency.rlike(CURRENCY_PATTERN), F.lit(True)),
                            "bad_currency"))
-    return rows.select("record_id", "batch_no", "journal_id", "line_no", "company_code",
-                       "gl_string", "posting_date", "modified_at", "amount",
-                       currency.alias("currency"), "description", "status", "source_system",
-                       "entered_by", reason.alias("reject_reason"))
+    return _quarantined(rows.select(
+        "record_id", "batch_no", "journal_id", "line_no", "company_code", "gl_string",
+        "posting_date", "modified_at", "amount", currency.alias("currency"), "description",
+        "status", "source_system", "entered_by", reason.alias("reject_reason")), quarantine)
 
 
 def run_secret(secret: str | None = None) -> str:

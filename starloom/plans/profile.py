@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.timefn import month_start
 from starloom.operators.dedupe import distinct_records
-from starloom.operators.lookup import versioned_left_join
+from starloom.operators.outliers import unusual_rows
 from starloom.plans import ledger
-from starloom.session import cut_lineage
 from starloom.sources.tables import read_table
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 HEAVY_SHARE = 0.01
-# Stand-in for a missing account or user in the model's join keys.
-NO_VALUE = "\u0000"
+LATE_DAYS = 60
 
 
 def approx_distinct_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,51 +55,17 @@ def approx_heavy_accounts(spark: SparkSession, base_dir: str,
         .where(F.col("est_share") >= min_share)
 
 
-def unusual_posting_detection(spark: SparkSession, base_dir: str,
-                              threshold: float = 6.0) -> DataFrame:
-    """Score every fact line for unusual postings with statistics of the ledger itself.
+def unusual_posting_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every fact line for unusual postings against its account's own history.
 
-    The model is learned from the loaded fact: per account, the mean and
-    spread of log absolute amounts; per (account, user), how often the user
-    posts there; per account, how common weekend and late postings are.
-    A line's score adds the amount's robust distance from its account's
-    norm, the rarity of its account-user pairing, and rare timing; lines at
-    or above ``threshold`` are flagged.  Every line is scored, none dropped.
+    A line is flagged for an amount far from the account's median, for a user or
+    company that hardly ever posts there, or for weekend or late (over 60 days)
+    posting where that is rare.  ``reason`` names the strongest signal.
     """
-    fact = ledger.load_journal_fact(spark, base_dir)
-    amount = F.log1p(F.abs(F.col("amount").cast("double")))
-    weekend = F.dayofweek("posting_date").isin(1, 7).cast("double")
-    lines = fact.select("journal_id", "line_no", "gl_string", "entered_by", "amount",
-                        "posting_date", "load_datetime", amount.alias("_la"),
-                        weekend.alias("_we"),
-                        (F.datediff(F.col("load_datetime").cast("date"), F.col("posting_date"))
-                         > 60).cast("double").alias("_late"))
-    lines = lines.withColumn("_acct", F.coalesce(F.col("gl_string"), F.lit(NO_VALUE))) \
-        .withColumn("_user", F.coalesce(F.col("entered_by"), F.lit(NO_VALUE)))
-    acct = cut_lineage(lines.groupBy("_acct").agg(
-        F.avg("_la").alias("_mu"), F.stddev_samp("_la").alias("_sd"),
-        F.count(F.lit(1)).alias("_n"), F.avg("_we").alias("_we_rate"),
-        F.avg("_late").alias("_late_rate")))
-    pair = cut_lineage(lines.groupBy("_acct", "_user").agg(F.count(F.lit(1)).alias("_pn")))
-    # The statistics tables have one row per account (or account and user); they
-    # are joined back with a size-checked broadcast, which keeps a hot account
-    # such as the suspense account from landing in one task.
-    def attach(df, stats, keys, cols):
-        joined = versioned_left_join(df, stats, keys, keys, None, cols)
-        for c in cols:
-            joined = joined.withColumn(c, F.col(f"_d_{c}"))
-        return joined.drop(*[c for c in joined.columns if c.startswith("_d_")])
-
-    scored = attach(lines, acct, ["_acct"], ["_mu", "_sd", "_n", "_we_rate", "_late_rate"])
-    scored = attach(scored, pair, ["_acct", "_user"], ["_pn"])
-    z = F.when(F.col("_sd") > 0, F.abs(F.col("_la") - F.col("_mu")) / F.col("_sd")).otherwise(0.0)
-    rarity = -F.log((F.col("_pn") + 1) / (F.col("_n") + 2)) / F.log(F.lit(10.0))
-    timing = (F.col("_we") * -F.log10(F.col("_we_rate") + 0.01)
-              + F.col("_late") * -F.log10(F.col("_late_rate") + 0.01))
-    score = F.coalesce(z, F.lit(0.0)) + F.coalesce(rarity, F.lit(0.0)) + F.coalesce(timing, F.lit(0.0))
-    return scored.select("journal_id", "line_no", "gl_string", "entered_by", "amount",
-                         "posting_date", F.col("_n").alias("account_lines"),
-                         F.round(z, 3).alias("amount_z"),
-                         F.round(rarity, 3).alias("pair_rarity"), F.round(timing, 3).alias("timing"),
-                         F.round(score, 3).alias("score")) \
-        .withColumn("flagged", F.col("score") >= threshold)
+    lines = ledger.posted_journal_lines(spark, base_dir, [
+        "journal_id", "line_no", "gl_string", "company_code", "entered_by", "amount", "posting_date",
+        "load_datetime"])
+    lines = lines.withColumn("weekend", F.dayofweek("posting_date").isin(1, 7)).withColumn(
+        "late", F.datediff(F.col("load_datetime").cast("date"), "posting_date") > LATE_DAYS)
+    scored = unusual_rows(lines, "gl_string", "amount", ["company_code", "entered_by", "weekend", "late"])
+    return scored.drop("load_datetime").withColumn("flagged", F.col("score") >= 1)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.timefn import month_start
 from starloom.operators.lookup import versioned_left_join
-from starloom.operators.serve import attach_dimension, day_calendar, exact_sum, month_calendar
+from starloom.operators.serve import day_calendar, exact_sum, month_calendar, publish
 from starloom.plans import ledger
-from starloom.session import cut_lineage
+from starloom.session import cut_lineage, work_folder
 from starloom.sources.tables import read_table
+from starloom.spec import EFFECTIVE_END, EFFECTIVE_START, IS_CURRENT, UNKNOWN_KEY, UNKNOWN_TEXT
 
 SUSPENSE_ACCOUNT = "0000-1999-000"
 KEY_ITEM_AMOUNT = 1_000_000
@@ -19,41 +20,72 @@ DORMANT_DAYS = 180
 FX_LOOKBACK_DAYS = 7
 
 
-def _fact_and_dimension(spark: SparkSession, base_dir: str):
-    dim = ledger.materialized_account_dimension(spark, base_dir)
-    fact = ledger.journal_fact_load(spark, base_dir, dimension=dim).table
-    return fact, dim
+def classify(lines: DataFrame, dim: DataFrame, at=None, prefix: str = "") -> DataFrame:
+    """Add the account type and rollup group of each line's account.
+
+    ``at`` picks the version valid at that time; without it the current version
+    counts.  Lines without such a version are ``unknown``.
+    """
+    versions = dim.where(F.col("account_key") != UNKNOWN_KEY)
+    valid = F.col(f"_d_{IS_CURRENT}") if at is None else (
+        (F.col(f"_d_{EFFECTIVE_START}") <= at) & (at < F.col(f"_d_{EFFECTIVE_END}")))
+    joined = versioned_left_join(lines, versions, ["gl_string"], ["gl_string"], valid, ledger.ACCOUNT_TYPE2)
+    return joined.select(*lines.columns, *[F.coalesce(f"_d_{c}", F.lit(UNKNOWN_TEXT)).alias(prefix + c)
+                                           for c in ledger.ACCOUNT_TYPE2])
+
+
+def _mart_lines(spark: SparkSession, base_dir: str, dim: DataFrame) -> DataFrame:
+    lines = ledger.posted_journal_lines(
+        spark, base_dir, ["company_code", "gl_string", "posting_date", "amount", "currency"])
+    return classify(lines, dim, F.col("posting_date").cast("timestamp_ntz"))
 
 
 def clean_currency(col: str = "currency"):
     return F.upper(F.trim(F.col(col)))
 
 
-def gl_balance_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Net, debit and credit per posting month, company, classification and currency."""
-    fact, dim = _fact_and_dimension(spark, base_dir)
-    lines = attach_dimension(fact, dim, "account_key", "account_key",
-                             ["account_type", "rollup_group"])
+def gl_balance_mart(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Net, debit and credit per posting month, company, classification and currency.
+
+    The mart is published to ``path`` (default: a fresh folder) and read from there.
+    """
+    lines = _mart_lines(spark, base_dir, ledger.materialized_account_dimension(spark, base_dir))
     amount = F.col("amount")
-    return lines.groupBy(
+    mart = lines.groupBy(
         month_start(F.col("posting_date")).alias("posting_month"), "company_code",
-        F.coalesce("dim_account_type", F.lit("unknown")).alias("account_type"),
-        F.coalesce("dim_rollup_group", F.lit("unknown")).alias("rollup_group"),
-        clean_currency().alias("currency"),
+        "account_type", "rollup_group", clean_currency().alias("currency"),
     ).agg(exact_sum(amount).alias("net_amount"),
           exact_sum(F.when(amount > 0, amount)).alias("debit_amount"),
           exact_sum(F.when(amount < 0, amount)).alias("credit_amount"),
           F.count(F.lit(1)).alias("line_count"))
+    return publish(mart, path or work_folder(spark, "gl-balance-mart"))
 
 
-def publish_mart(df: DataFrame, path: str) -> None:
-    """Publish a mart to the serving layer (a full rewrite of the mart folder)."""
-    df.write.mode("overwrite").parquet(path)
+def account_reclassification_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly amounts under the classification valid at posting against today's.
+
+    Each line counts once under either reading, so what leaves one class
+    arrives in another and the differences of a month sum to zero.
+    """
+    dim = ledger.materialized_account_dimension(spark, base_dir)
+    lines = classify(_mart_lines(spark, base_dir, dim), dim, prefix="current_")
+    reading = lambda prefix, posted, current: F.struct(
+        *[F.col(prefix + c).alias(c) for c in ledger.ACCOUNT_TYPE2],
+        posted.alias("posted"), current.alias("current"))
+    amount, nothing = F.col("amount"), F.lit(None).cast("decimal(18,2)")
+    both = lines.select(
+        month_start(F.col("posting_date")).alias("posting_month"), "company_code",
+        clean_currency().alias("currency"),
+        F.inline(F.array(reading("", amount, nothing), reading("current_", nothing, amount))))
+    sums = both.groupBy("posting_month", "company_code", "currency", *ledger.ACCOUNT_TYPE2).agg(
+        exact_sum(F.col("posted")).alias("posted_amount"),
+        exact_sum(F.col("current")).alias("current_amount"))
+    return sums.withColumn("reclassified_amount", (F.col("current_amount") - F.col("posted_amount")).cast("decimal(38,2)"))
 
 
 def trial_balance_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Period movement and closing balance of every account, every month."""
-    fact = ledger.load_journal_fact(spark, base_dir)
+    fact = ledger.posted_journal_lines(spark, base_dir, ["gl_string", "posting_date", "amount"])
     # One row per account and month: small, and read twice below, so it is
     # materialized once instead of recomputing the fact.
     monthly = cut_lineage(
@@ -76,7 +108,7 @@ def trial_balance_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def suspense_balance_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly postings and running balance of the group suspense account per company."""
-    fact = ledger.load_journal_fact(spark, base_dir)
+    fact = ledger.posted_journal_lines(spark, base_dir, ["gl_string", "company_code", "posting_date", "amount"])
     monthly = (fact.where(F.col("gl_string") == SUSPENSE_ACCOUNT)
                .groupBy("company_code", month_start(F.col("posting_date")).alias("posting_month"))
                .agg(F.count(F.lit(1)).alias("line_count"),
@@ -89,7 +121,7 @@ def suspense_balance_by_company(spark: SparkSession, base_dir: str) -> DataFrame
 
 def top_accounts_by_activity(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
     """The five most active accounts per company and posting month."""
-    fact = ledger.load_journal_fact(spark, base_dir)
+    fact = ledger.posted_journal_lines(spark, base_dir, ["gl_string", "company_code", "posting_date", "amount"])
     activity = (fact.where(F.col("gl_string").isNotNull() & F.col("amount").isNotNull())
                 .groupBy("company_code", month_start(F.col("posting_date")).alias("posting_month"),
                          "gl_string")
@@ -104,7 +136,8 @@ def top_accounts_by_activity(spark: SparkSession, base_dir: str, top: int = 5) -
 def dormant_accounts(spark: SparkSession, base_dir: str,
                      review_date: str = DEFAULT_REVIEW_DATE) -> DataFrame:
     """Current accounts without postings in the 180 days up to the review date."""
-    fact, dim = _fact_and_dimension(spark, base_dir)
+    fact = ledger.posted_journal_lines(spark, base_dir, ["gl_string", "posting_date"])
+    dim = ledger.load_account_dimension(spark, base_dir)
     t = F.to_date(F.lit(review_date))
     posted = (fact.where(F.col("posting_date") <= t).groupBy("gl_string")
               .agg(F.max("posting_date").alias("last_posting_date")))
@@ -118,7 +151,7 @@ def dormant_accounts(spark: SparkSession, base_dir: str,
 
 def unbalanced_journals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Journals whose lines do not sum to zero or lack an amount."""
-    fact = ledger.load_journal_fact(spark, base_dir)
+    fact = ledger.posted_journal_lines(spark, base_dir, ["journal_id", "amount"])
     per = fact.groupBy("journal_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         exact_sum(F.col("amount")).alias("net_amount"),
@@ -210,7 +243,9 @@ def daily_rate_table(rates: DataFrame, lookback_days: int = FX_LOOKBACK_DAYS) ->
 
 def fx_converted_journal_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fact line converted to US dollars at the rate valid on its posting date."""
-    fact = ledger.load_journal_fact(spark, base_dir).withColumn("_ccy", clean_currency())
+    fact = ledger.posted_journal_lines(
+        spark, base_dir, ["journal_id", "line_no", "posting_date", "amount", "currency"]) \
+        .withColumn("_ccy", clean_currency())
     table = cut_lineage(daily_rate_table(usable_rates(spark, base_dir)))
     joined = versioned_left_join(fact, table, ["_ccy", "posting_date"], ["quote", "day"], None,
                                  ["rate_date", "usd_rate"])
@@ -249,21 +284,30 @@ def fx_rate_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def limited_journal_export(spark: SparkSession, base_dir: str, company_code: str = "1000",
                            date_from: str = "2025-01-01", date_to: str = "2025-12-31",
-                           max_rows: int = 10000, requester: str = "auditor") -> DataFrame:
+                           max_rows: int = 10000, requester: str = "auditor",
+                           log_path: str | None = None) -> DataFrame:
     """Filtered, ordered and limited export of fact lines with requester attribution.
 
-    Parameters are bound as literal values, never spliced into SQL text.
+    Parameters are bound as literal values, never spliced into SQL text.  Every
+    export is recorded in the log at ``log_path`` (default: a fresh folder).
     """
-    fact = ledger.load_journal_fact(spark, base_dir)
+    fact = ledger.posted_journal_lines(spark, base_dir, [
+        "journal_id", "line_no", "company_code", "posting_date", "gl_string", "amount", "currency",
+        "description", "status"])
     picked = fact.where((F.col("company_code") == F.lit(company_code))
                         & (F.col("posting_date") >= F.to_date(F.lit(date_from)))
                         & (F.col("posting_date") <= F.to_date(F.lit(date_to))))
     order = [F.col("posting_date"), F.col("journal_id"), F.col("line_no")]
     top = picked.orderBy(*order).limit(max_rows)
     w = Window.orderBy(*order)
-    return top.select(F.row_number().over(w).alias("export_rank"), "journal_id", "line_no",
-                      "posting_date", "gl_string", "amount", "currency", "description", "status",
-                      F.lit(requester).alias("requester"))
+    export = cut_lineage(top.select(
+        F.row_number().over(w).alias("export_rank"), "journal_id", "line_no", "posting_date",
+        "gl_string", "amount", "currency", "description", "status",
+        F.lit(requester).alias("requester")))
+    log_export(spark, export, log_path or work_folder(spark, "export-log"), requester,
+               {"company_code": company_code, "date_from": date_from, "date_to": date_to,
+                "max_rows": max_rows})
+    return export
 
 
 def log_export(spark: SparkSession, export: DataFrame, log_path: str, requester: str,
@@ -279,25 +323,24 @@ def log_export(spark: SparkSession, export: DataFrame, log_path: str, requester:
 
 
 def audit_sample_journal_lines(spark: SparkSession, base_dir: str, seed: int = 42,
-                               rate: float = 0.01) -> DataFrame:
+                               rate: float = 0.01, path: str | None = None) -> DataFrame:
     """Auditors' sample: every key item plus a seeded 1% draw per company and month.
 
     Each line's draw is a hash of (seed, journal_id, line_no) mapped to
     [0, 1), so the sample is independent of partitioning and reproducible,
-    and different seeds give independent samples.
+    and different seeds give independent samples.  The sample is published to
+    ``path`` (default: a fresh folder) with its seed in ``sample_seed``.
     """
-    fact = ledger.load_journal_fact(spark, base_dir)
+    fact = ledger.posted_journal_lines(
+        spark, base_dir, ["journal_id", "line_no", "company_code", "posting_date", "gl_string", "amount"])
     key_item = F.abs(F.col("amount")) >= F.lit(KEY_ITEM_AMOUNT)
     u = (F.xxhash64(F.lit(seed), F.col("journal_id"), F.col("line_no"))
          .bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63)))
     selection = F.when(F.coalesce(key_item, F.lit(False)), F.lit("key_item")) \
         .when(u < F.lit(rate), F.lit("random"))
-    return fact.select("journal_id", "line_no", "company_code",
-                       month_start(F.col("posting_date")).alias("posting_month"), "gl_string",
+    sample = fact.select("journal_id", "line_no", "company_code",
+                         month_start(F.col("posting_date")).alias("posting_month"), "gl_string",
                        "amount", selection.alias("selection")) \
         .where(F.col("selection").isNotNull())
-
-
-def publish_audit_sample(sample: DataFrame, path: str, seed: int) -> None:
-    """Write a drawn sample with the seed that drew it recorded on every row."""
-    sample.withColumn("sample_seed", F.lit(seed)).write.mode("overwrite").parquet(path)
+    return publish(sample.withColumn("sample_seed", F.lit(seed)),
+                   path or work_folder(spark, "audit-sample")).drop("sample_seed")

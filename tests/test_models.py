@@ -10,28 +10,6 @@ from pyspark.sql import functions as F
 from starloom.plans import ledger, operations, prep, profile, reports
 
 
-def test_posting_scores_match_brute_force(spark, sf0001):
-    got = profile.unusual_posting_detection(spark, sf0001).toPandas()
-    fact = ledger.load_journal_fact(spark, sf0001).select(
-        "journal_id", "line_no", "gl_string", "entered_by", "amount").toPandas()
-    fact["la"] = fact["amount"].map(lambda a: math.log1p(abs(float(a))) if a is not None else None)
-    fact["acct"] = fact["gl_string"].fillna("\u0000")
-    fact["user"] = fact["entered_by"].fillna("\u0000")
-    stats = fact.groupby("acct")["la"].agg(["mean", "std", "size"])
-    pairs = fact.groupby(["acct", "user"]).size()
-    merged = got.merge(fact[["journal_id", "line_no", "la", "acct", "user"]],
-                       on=["journal_id", "line_no"])
-    assert len(merged) == len(fact)
-    for _, r in merged.sample(min(300, len(merged)), random_state=1).iterrows():
-        mu, sd, n = stats.loc[r["acct"]]
-        want_z = abs(r["la"] - mu) / sd if sd and sd > 0 and not pd.isna(r["la"]) else 0.0
-        got_z = 0.0 if pd.isna(r["amount_z"]) else r["amount_z"]
-        assert abs(got_z - want_z) < 2e-3
-        want_rarity = -math.log10((pairs.loc[(r["acct"], r["user"])] + 1) / (n + 2))
-        assert abs(r["pair_rarity"] - want_rarity) < 2e-3
-        assert r["account_lines"] == n
-
-
 def test_run_anomalies_match_trailing_statistics(spark, sf001):
     got = operations.run_duration_anomalies(spark, sf001).toPandas()
     runs = operations.run_audit(spark, sf001).toPandas().sort_values(
