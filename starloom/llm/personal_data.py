@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow import map_rows, strings
+from starloom.llm.sampling import draw
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS, SAMPLE_CHARS, SAMPLE_STRETCHES = 400, 10_000, 600
@@ -206,9 +207,9 @@ class SpanField:
 
 def train_span_field(documents: DataFrame) -> SpanField:
     """Learn span weights from at most SAMPLE_ROWS texts that hold a candidate."""
-    likely = documents.select("text").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= SAMPLE_CHARS))
-    rows = likely.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_ROWS).collect()
-    return SpanField([r.text for r in rows])
+    likely = documents.select(F.lit(0).alias("label"), "text").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= SAMPLE_CHARS))
+    rows = draw(likely, "label", "text", SAMPLE_ROWS).collect()
+    return SpanField([r.text for r in sorted(rows, key=lambda r: r["at"])])
 
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.byte_bpe import decode_tokens, encode_documents
@@ -16,6 +16,7 @@ from starloom.llm.decontamination import benchmark_matches
 from starloom.llm.embedding_dedup import link_embeddings
 from starloom.llm.language_id import identify_languages, train_language_model
 from starloom.llm.personal_data import KINDS, find_personal_data, train_span_field
+from starloom.llm.sampling import draw
 from starloom.llm.simhash import near_duplicates
 from starloom.llm.substring_dedup import repeated_spans
 from starloom.llm.suffix_dedup import repeated_strings
@@ -77,8 +78,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     documents = read_table(spark, sf_dir, "documents")
     labels = read_table(spark, sf_dir, "labels").where((_fold(3) != 1) & F.col("toxic").isNotNull())
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    drawn = labels.select("doc_id", "toxic").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_ROWS)
+    drawn = draw(labels, "toxic", "doc_id", SAMPLE_ROWS).select("doc_id", "toxic")
     model = train_toxicity_model(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
     return score_toxicity(documents, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -1,4 +1,4 @@
-"""Bounded training samples of labelled texts."""
+"""Bounded training samples."""
 
 from __future__ import annotations
 
@@ -6,15 +6,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def draw(rows: DataFrame, label: str, value: str, count: int) -> DataFrame:
+    """Draw at most ``count`` different values of each label.
+
+    Returns both columns and ``at``, a hash of the value; the smallest hashes are
+    drawn, so the choice is the same on every run.  The estimated number of
+    values tells how small a hash must be.  That leaves about twice the wanted
+    number for ranking, however many rows, copies or tasks there are.  The sizes
+    sent to all tasks have one row per label, fewer than the sample itself.
+    """
+    hashed = rows.where(F.col(label).isNotNull() & F.col(value).isNotNull()).select(
+        label, value, F.xxhash64(value).alias("at"))
+    sizes = hashed.groupBy(label).agg(F.approx_count_distinct("at").alias("many"))
+    small = (F.col("at") / 2.0 ** 64 + 0.5) * F.col("many") < 2 * count + 50
+    once = hashed.join(F.broadcast(sizes), label).where(small).groupBy(label, "at").agg(F.min(value).alias(value))
+    order = Window.partitionBy(label).orderBy("at")
+    return once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).drop("place")
+
+
 def training_sample(labelled: DataFrame, label: str, rows: int, max_chars: int) -> list[tuple[str, object]]:
-    """Collect at most ``rows`` (text, label) pairs of each label.
+    """Collect at most ``rows`` different (text, label) pairs of each label.
 
-    The choice follows a hash of the text, so it is the same on every run.
     Texts over ``max_chars`` characters and null texts or labels are not used.
-    Each task keeps only its first ``rows`` of a label before the shuffle.
     """
-    order = Window.partitionBy("label").orderBy("at", "text")
-    usable = labelled.select(F.col(label).alias("label"), "text").where(
-        F.col("label").isNotNull() & (F.length("text") <= max_chars))
-    ranked = usable.withColumn("at", F.xxhash64("text")).withColumn("place", F.row_number().over(order))
-    return [(r.text, r.label) for r in ranked.where(F.col("place") <= rows).select("text", "label").collect()]
+    usable = labelled.select(F.col(label).alias("label"), "text").where(F.length("text") <= max_chars)
+    return [(r.text, r.label) for r in sorted(draw(usable, "label", "text", rows).collect(), key=lambda r: (r.label, r.at))]
