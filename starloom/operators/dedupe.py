@@ -40,6 +40,9 @@ def distinct_records(df: DataFrame, record_id: str = "record_id") -> DataFrame:
     return latest_per_key(df, [record_id], [record_id])
 
 
-def count_nulls(df: DataFrame, col: str) -> DataFrame:
-    """A one-row count of rows whose ``col`` is NULL."""
-    return df.agg(F.count_if(F.col(col).isNull()).alias("null_keys"))
+def count_nulls(df: DataFrame, key: Sequence[str], per: str = "batch_no") -> DataFrame:
+    """Rows with a NULL in ``key``, counted for each value of ``per`` that has any."""
+    whole = F.lit(True)
+    for c in key:
+        whole = whole & F.col(c).isNotNull()
+    return df.where(~whole).groupBy(per).agg(F.count(F.lit(1)).alias("null_keys"))

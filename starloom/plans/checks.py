@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import fill_missing
 from starloom.operators import checks
-from starloom.operators.dedupe import distinct_records
+from starloom.operators.dedupe import count_nulls, distinct_records
 from starloom.operators.fact import merged_values
 from starloom.operators.reconcile import reconcile
 from starloom.plans import ledger
@@ -23,13 +23,16 @@ JOURNAL_COMPARED = ["journal_id", "line_no", *ledger.JOURNAL_TRACKED]
 
 def check_account_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULLs and over-long values in the required account columns."""
-    rows = distinct_records(read_table(spark, base_dir, "account_extracts"))
-    return checks.column_report(rows, ACCOUNT_COLUMN_LENGTHS)
+    return account_column_report(read_table(spark, base_dir, "account_extracts"))
 
 
-def guard_account_columns(spark: SparkSession, base_dir: str) -> None:
+def account_column_report(extracts: DataFrame) -> DataFrame:
+    return checks.column_report(distinct_records(extracts), ACCOUNT_COLUMN_LENGTHS)
+
+
+def guard_account_columns(extracts: DataFrame) -> None:
     """Stop a dimension load before writing when any column check fails."""
-    checks.assert_no_violations(check_account_columns(spark, base_dir),
+    checks.assert_no_violations(account_column_report(extracts),
                                 ["null_count", "over_length_count"], "account columns")
 
 
@@ -47,8 +50,7 @@ def check_account_batch_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     conflicts = checks.conflicting_keys(keyed, ["batch_no", "gl_string"]).select(
         "batch_no", "gl_string", "distinct_rows", "record_ids",
         F.lit(None).cast("bigint").alias("null_keys"))
-    nulls = (rows.where(F.col("gl_string").isNull()).groupBy("batch_no")
-             .agg(F.count(F.lit(1)).alias("null_keys"))
+    nulls = (count_nulls(rows, ["gl_string"])
              .select("batch_no", F.lit(None).cast("string").alias("gl_string"),
                      F.lit(None).cast("bigint").alias("distinct_rows"),
                      F.lit(None).cast("array<bigint>").alias("record_ids"), "null_keys"))
@@ -131,8 +133,8 @@ def reconcile_stage_to_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile(staged, fact, ["journal_id", "line_no"], JOURNAL_COMPARED)
 
 
-def guard_stage_to_fact(spark: SparkSession, base_dir: str) -> None:
+def guard_stage_to_fact(staged: DataFrame, fact: DataFrame) -> None:
     """Fail the load when the fact does not reconcile with staging."""
-    row = reconcile_stage_to_fact(spark, base_dir).first()
+    row = reconcile(staged, fact, ["journal_id", "line_no"], JOURNAL_COMPARED).first()
     if not row["matched"]:
         raise checks.CheckFailed(f"stage and fact differ: {row.asDict()}")

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import scd
-from starloom.operators.fact import fact_changes
-from starloom.operators.dedupe import latest_per_key
-from starloom.plans import ledger
+from starloom.plans import checks, ledger
 from starloom.plans.runner import (AccountDimensionLoader, FlatAccountDimensionLoader,
                                    JournalFactLoader, StagingLoader)
+from starloom.session import work_folder
 from starloom.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def resume_dimension_load(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     """Continue the account dimension load kept under ``root`` to the last batch.
@@ -29,72 +32,6 @@ def resume_fact_load(spark: SparkSession, base_dir: str, root: str) -> DataFrame
     return JournalFactLoader(spark, base_dir, root, dimension).run()
 
 
-# --------------------------------------------------------------------------
-# Whole-ledger load counts
-
-PACKAGE_TABLES = ("gl_account", "gl_line", "dim_gl_account", "dim_gl_account_flat",
-                  "fact_gl_entry")
-
-
-def staging_counts(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Per batch: keys new to staging (inserts) and keys already staged (updates)."""
-    keyed = rows
-    for c in key:
-        keyed = keyed.where(F.col(c).isNotNull())
-    per = keyed.select("batch_no", *key).distinct()
-    first = per.groupBy(*key).agg(F.min("batch_no").alias("_first"))
-    marked = per.join(first, key, "inner")
-    return marked.groupBy("batch_no").agg(
-        F.count_if(F.col("batch_no") == F.col("_first")).alias("i"),
-        F.count_if(F.col("batch_no") != F.col("_first")).alias("u"))
-
-
-def feed_counts(feed: DataFrame) -> DataFrame:
-    return feed.groupBy("batch_no").agg(
-        F.count_if(F.col("action_type") == "INSERT").alias("i"),
-        F.count_if(F.col("action_type") == "UPDATE").alias("u"))
-
-
-def run_active_loads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Insert and update counts of every active ledger package for every batch.
-
-    The counts are those of loading all batches in order (staging, then
-    dimensions, then the fact); they are computed in one pass per package
-    from the one-pass loads.  ``run_ledger_loads`` runs the same packages
-    batch by batch with publishing and run audit.
-    """
-    config = read_table(spark, base_dir, "etl_config").where(
-        F.col("is_active") & F.col("table_name").isin(*PACKAGE_TABLES))
-    accounts = read_table(spark, base_dir, "account_extracts")
-    lines = read_table(spark, base_dir, "journal_lines")
-    acct_batches = ledger.prepare_account_batches(accounts)
-    per_table = {
-        "gl_account": (staging_counts(accounts, ["gl_string"]), accounts),
-        "gl_line": (staging_counts(lines, ["journal_id", "line_no"]), lines),
-        "dim_gl_account": (feed_counts(scd.dimension_history(acct_batches,
-                                                             ledger.ACCOUNT_SPEC).changes),
-                           accounts),
-        "dim_gl_account_flat": (feed_counts(scd.type1_history(acct_batches,
-                                                              ledger.ACCOUNT_FLAT_SPEC).changes),
-                                accounts),
-        "fact_gl_entry": (feed_counts(fact_changes(
-            ledger.prepare_journal_batches(lines), ledger.JOURNAL_SPEC)), lines),
-    }
-    parts = []
-    for table, (counts, source) in per_table.items():
-        batches = source.select("batch_no").distinct()
-        tagged = batches.join(counts, "batch_no", "left").select(
-            F.lit(table).alias("table_name"), "batch_no",
-            F.when(F.col("i") > 0, F.col("i")).cast("bigint").alias("insert_count"),
-            F.when(F.col("u") > 0, F.col("u")).cast("bigint").alias("update_count"))
-        parts.append(tagged)
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    return config.select("package_name", "table_name").join(counts, "table_name", "inner") \
-        .select("package_name", "batch_no", "insert_count", "update_count")
-
-
 # Packages by the table they load, in dependency order, with their prerequisites.
 DEPENDS_ON = {
     "gl_account": (),
@@ -105,11 +42,11 @@ DEPENDS_ON = {
 }
 
 
-def ledger_loaders(spark: SparkSession, base_dir: str, root: str) -> dict:
+def ledger_loaders(spark: SparkSession, base_dir: str, root: str, strict: bool = False) -> dict:
     """The loader of every ledger table, sharing one state folder."""
     accounts = read_table(spark, base_dir, "account_extracts")
     lines = read_table(spark, base_dir, "journal_lines")
-    dimension = AccountDimensionLoader(spark, base_dir, root)
+    dimension = AccountDimensionLoader(spark, base_dir, root, strict=strict)
     return {
         "gl_account": StagingLoader(spark, accounts, ["gl_string"], ledger.ACCOUNT_STAGE_COLUMNS,
                                     root, "gl_account", "pkg_merge_stg_gl_account",
@@ -118,41 +55,46 @@ def ledger_loaders(spark: SparkSession, base_dir: str, root: str) -> dict:
                                  ledger.JOURNAL_STAGE_COLUMNS, root, "gl_line",
                                  "pkg_merge_stg_gl_line", "gl.usp_merge_gl_line"),
         "dim_gl_account": dimension,
-        "dim_gl_account_flat": FlatAccountDimensionLoader(spark, base_dir, root),
+        "dim_gl_account_flat": FlatAccountDimensionLoader(spark, base_dir, root, strict=strict),
         "fact_gl_entry": JournalFactLoader(spark, base_dir, root, dimension),
     }
 
 
-def run_ledger_loads(spark: SparkSession, base_dir: str, root: str,
-                     until: int | None = None) -> DataFrame:
+def run_active_loads(spark: SparkSession, base_dir: str, root: str | None = None,
+                     strict: bool = False) -> DataFrame:
     """Run every active ledger package on its pending batches, in dependency order.
 
-    Each package publishes its pending batches all or nothing and writes run
-    events; a package that fails is logged and its dependents are skipped.
-    Returns the published counts per package and batch (zero counts NULL).
+    Each package publishes its batches under ``root`` (default: a fresh work
+    folder) and writes run events.  A package that breaks on a batch is logged
+    and keeps its earlier batches; packages that depend on it stop before that
+    batch, all others go on.  A complete fact must reconcile with staging.
+    ``strict`` stops account batches that fail the column check.  Returns the
+    published counts per package and batch (zero counts NULL).
     """
     config = read_table(spark, base_dir, "etl_config").where(
-        F.col("is_active") & F.col("table_name").isin(*PACKAGE_TABLES))
+        F.col("is_active") & F.col("table_name").isin(*DEPENDS_ON))
     packages = {r["table_name"]: r["package_name"]
                 for r in config.select("table_name", "package_name").collect()}
-    loaders = ledger_loaders(spark, base_dir, root)
-    failed: set[str] = set()
+    loaders = ledger_loaders(spark, base_dir, root or work_folder(spark, "ledger"), strict)
+    stopped: dict[str, int] = {}
     for table, needs in DEPENDS_ON.items():
         if table not in packages:
             continue
-        if any(n in failed for n in needs):
-            failed.add(table)
-            continue
+        limits = [stopped[n] - 1 for n in needs if n in stopped]
         try:
-            loaders[table].run(until=until)
-        except Exception:
-            failed.add(table)
-    parts = [loaders[t].table.counts().select(
-        F.lit(packages[t]).alias("package_name"), "batch_no",
+            loaders[table].run(until=min(limits, default=None))
+        except Exception as exc:
+            logger.warning("%s stopped: %s", packages[table], exc)
+        left = loaders[table].pending()
+        if left:
+            stopped[table] = left[0]
+    staged, fact = loaders["gl_line"], loaders["fact_gl_entry"]
+    if {"gl_line", "fact_gl_entry"} <= packages.keys() - stopped.keys():
+        checks.guard_stage_to_fact(staged.table.current(), fact.table.current())
+    counts = [loaders[t].table.counts().select(
+        F.lit(package).alias("package_name"), "batch_no",
         F.when(F.col("insert_count") > 0, F.col("insert_count")).alias("insert_count"),
         F.when(F.col("update_count") > 0, F.col("update_count")).alias("update_count"))
-        for t in DEPENDS_ON if t in packages and t not in failed]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for t, package in packages.items()]
+    none = spark.createDataFrame([], "package_name string, batch_no int, insert_count bigint, update_count bigint")
+    return reduce(DataFrame.unionByName, counts, none)

@@ -12,28 +12,19 @@ batch left off and never applies a batch twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import scd
 from starloom.operators.checks import CheckFailed, duplicate_keys, more_than_one_current, orphans
-from starloom.operators.dedupe import latest_per_key
+from starloom.operators.dedupe import count_nulls, latest_per_key
 from starloom.operators.fact import fact_history
 from starloom.operators.lookup import lookup_key
 from starloom.operators.publish import Prepared, PublishedTable
 from starloom.operators.runlog import RunLog
-from starloom.plans import ledger
+from starloom.plans import checks, ledger
 from starloom.session import cut_lineage
-
-
-def _batch_times(batches: DataFrame) -> dict[int, object]:
-    """Batch numbers and load times: one small row per batch to the driver."""
-    rows = batches.groupBy("batch_no").agg(F.max(scd.LOAD_TS).alias("t")).collect()
-    return {r["batch_no"]: r["t"] for r in rows}
-
-
-def _empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
+from starloom.sources.tables import read_table
 
 
 class BatchLoader:
@@ -52,19 +43,20 @@ class BatchLoader:
 
     # subclasses provide: self.table (PublishedTable), self.batches, _merge(k)
 
-    def _set_batches(self, batches: DataFrame) -> None:
+    def _set_batches(self, source: DataFrame, batches: DataFrame) -> None:
         """Resolve repeats once and keep the prepared rows in the shared
         checkpoint folder, so each batch step reads them without recomputing."""
+        self.source = source
         self.batches = cut_lineage(batches)
 
     def batch_times(self) -> dict[int, object]:
+        """Number and extract time of every delivered batch, also of one whose
+        rows are all rejected: one small row per batch to the driver."""
         if self._times is None:
-            self._times = _batch_times(self.batches)
+            rows = self.source.groupBy("batch_no").agg(F.max("extracted_at").alias("t")).collect()
+            self._times = {r["batch_no"]: r["t"] for r in rows}
         return self._times
 
-    def load_time(self, k: int) -> Column:
-        return F.lit(self.batch_times()[k]).cast("timestamp_ntz")
-
     def published(self) -> set[int]:
         if self._done is None:
             self._done = self.table.published_batches()
@@ -86,29 +78,44 @@ class BatchLoader:
         return self.prepare_batches([k])
 
     def run(self, until: int | None = None) -> DataFrame:
-        """Apply every pending batch (up to ``until``) and publish them together.
+        """Apply every pending batch (up to ``until``) in order.
 
-        The merge of several batches runs in one pass; the snapshot becomes
-        visible for all of them at once, so no batch is ever partly applied.
+        The merge of several batches runs in one pass and their snapshot
+        becomes visible at once.  If that fails, the batches are tried again
+        in halves: those before the broken batch are published, the broken
+        one is logged as a failure and raised.  Later batches build on it, so
+        they stay pending and their runs have no end event.
         """
         pending = self.pending(until)
-        if not pending:
-            return self.table.current()
-        log = RunLog(self.spark, self.log_root, self.package, self.sproc, self.target)
-        runs = log.started(pending)
+        if pending:
+            log = RunLog(self.spark, self.log_root, self.package, self.sproc, self.target)
+            self._apply(log, log.started(pending))
+        return self.table.current()
+
+    def _apply(self, log: RunLog, runs: dict) -> None:
+        batches, prepared = sorted(runs), None
         try:
-            prepared = self.prepare_batches(pending)
+            prepared = self.prepare_batches(batches)
             self.table.publish(prepared)
         except Exception as exc:
-            log.failed(runs, exc)
-            raise
-        self.published().update(pending)
+            if prepared is not None or len(batches) == 1:
+                log.failed(runs, exc)
+                raise
+        if prepared is None:
+            half = len(batches) // 2
+            for part in (batches[:half], batches[half:]):
+                self._apply(log, {b: runs[b] for b in part})
+            return
+        self.published().update(batches)
         log.finished(runs, prepared.counts)
-        return self.table.current()
 
 
 class AccountDimensionLoader(BatchLoader):
-    """Hybrid account dimension, one batch at a time."""
+    """Hybrid account dimension, one batch at a time.
+
+    Missing attributes load as ``unknown``.  With ``strict`` a batch that
+    holds a missing or over-long required value stops before anything is written.
+    """
 
     package = "pkg_load_dim_gl_account"
     sproc = "dbo.usp_load_dim_gl_account"
@@ -116,13 +123,17 @@ class AccountDimensionLoader(BatchLoader):
     spec = ledger.ACCOUNT_SPEC
 
     def __init__(self, spark: SparkSession, base_dir: str, root: str,
-                 log_root: str | None = None):
+                 log_root: str | None = None, strict: bool = False):
         super().__init__(spark, root, log_root)
-        self._set_batches(ledger.account_batches(spark, base_dir))
+        self.strict = strict
+        extracts = read_table(spark, base_dir, "account_extracts")
+        self._set_batches(extracts, ledger.prepare_account_batches(extracts))
         schema = scd.dimension_history(self.batches.limit(0), self.spec).table.schema
         self.table = PublishedTable(spark, f"{self.root}/{self.target}", schema)
 
     def _merge(self, batches: list[int]):
+        if self.strict:
+            checks.guard_account_columns(self.source.where(F.col("batch_no").isin(*batches)))
         dim = scd.ensure_unknown_member(self.table.current(), self.spec)
         rows = self.batches.where(F.col("batch_no").isin(*batches))
         res = scd.dimension_history(rows, self.spec, base=dim)
@@ -156,12 +167,18 @@ class JournalFactLoader(BatchLoader):
                  dimension: AccountDimensionLoader, log_root: str | None = None,
                  lines: DataFrame | None = None):
         super().__init__(spark, root, log_root)
-        self._set_batches(ledger.prepare_journal_batches(lines) if lines is not None
-                          else ledger.journal_batches(spark, base_dir))
+        lines = read_table(spark, base_dir, "journal_lines") if lines is None else lines
+        self._set_batches(lines, ledger.prepare_journal_batches(lines))
         self.dimension = dimension
         schema = ledger.journal_fact_schema(spark)
         self.table = PublishedTable(spark, f"{self.root}/{self.target}", schema)
 
+    def run(self, until: int | None = None) -> DataFrame:
+        pending = self.pending(until)
+        if pending:
+            self.dimension.run(until=max(pending))
+        return super().run(until)
+
     def _merge(self, batches: list[int]):
         self.dimension.run(until=max(batches))
         dim = cut_lineage(self.dimension.table.current())
@@ -183,7 +200,10 @@ class JournalFactLoader(BatchLoader):
 
 
 class StagingLoader(BatchLoader):
-    """Staging merge on a key: matched keys overwritten, new keys inserted."""
+    """Staging merge on a key: matched keys overwritten, new keys inserted.
+
+    Rows without a whole key are rejected; ``rejected`` counts them per batch.
+    """
 
     def __init__(self, spark: SparkSession, rows: DataFrame, key: list[str],
                  columns: list[str], root: str, name: str, package: str, sproc: str,
@@ -195,12 +215,24 @@ class StagingLoader(BatchLoader):
         keyed = rows
         for c in key:
             keyed = keyed.where(F.col(c).isNotNull())
-        self._set_batches(latest_per_key(keyed, ["batch_no", *key], ["record_id"],
-                                         [*columns, "extracted_at"])
-                          .withColumnRenamed("extracted_at", scd.LOAD_TS))
+        self._set_batches(rows, latest_per_key(keyed, ["batch_no", *key], ["record_id"], columns))
         self.table = PublishedTable(spark, f"{self.root}/{name}",
                                     self.batches.select(*columns).schema)
 
+    def prepare_batches(self, batches: list[int]) -> Prepared:
+        prepared = super().prepare_batches(batches)
+        delivered = self.source.where(F.col("batch_no").isin(*batches))
+        count_nulls(delivered, self.key).write.parquet(f"{prepared.snapshot}_rejected")
+        return prepared
+
+    def rejected(self) -> DataFrame:
+        """``null_keys``, the rejected rows of each published batch that had any."""
+        log = self.table.log()
+        snapshots = [] if log is None else log.select("snapshot").distinct().collect()
+        if not snapshots:
+            return count_nulls(self.source.limit(0), self.key)
+        return self.spark.read.parquet(*[f"{r['snapshot']}_rejected" for r in snapshots])
+
     def _merge(self, batches: list[int]):
         current = self.table.current()
         rows = self.batches.where(F.col("batch_no").isin(*batches)).select(*self.columns)

@@ -38,6 +38,12 @@ def check_drops(drops: DataFrame, seen_before: DataFrame | None = None) -> DataF
                       F.col("declared_sha256").isNull().alias("unverified"))
 
 
-def cleared_for_landing(checked: DataFrame) -> DataFrame:
-    """Drops that may land: neither tampered nor replayed."""
-    return checked.where(~F.col("tampered") & ~F.col("replayed"))
+def held_files(checked: DataFrame) -> DataFrame:
+    """Names of delivered files to keep out of landing.
+
+    Replays bring nothing new, so a file is judged by its latest other drop: it
+    is held if that one was tampered with, or if it only ever came as a replay.
+    """
+    drop = F.when(~F.col("replayed"), F.struct("arrived_at", "drop_id", "tampered"))
+    latest = checked.groupBy("file_name").agg(F.max(drop).alias("_drop"))
+    return latest.where(F.coalesce(F.col("_drop.tampered"), F.lit(True))).select("file_name")

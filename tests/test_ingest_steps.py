@@ -23,6 +23,20 @@ def test_relanding_replaces_instead_of_doubling(spark, sf001):
     assert raw.where(F.col("source_file").isNull()).count() == 0
 
 
+def test_tampered_and_replayed_files_stay_out_of_landing(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/journal_lines.parquet")
+    tampered, replayed, resent = [r[0] for r in lines.select("source_file").distinct().orderBy("source_file").limit(3).collect()]
+    drops = spark.createDataFrame(
+        [(1, "p", "other.csv", 1, 10, "aa", None, None), (2, "p", tampered, 2, 10, "bb", "cc", None),
+         (3, "p", replayed, 3, 10, "AA", None, None), (4, "p", resent, 4, 10, "dd", "ee", None),
+         (5, "p", resent, 5, 10, "ee", "EE", 10)],
+        "drop_id bigint, partner string, file_name string, arrived_at int, byte_count bigint, "
+        "sha256_hex string, declared_sha256 string, declared_bytes bigint")
+    report = ingest.land_extracts(spark, sf0001, _tmp(), drops)
+    landed = {r[0] for r in report.where("source_table = 'journal_lines'").select("source_file").collect()}
+    assert landed == {r[0] for r in lines.select("source_file").distinct().collect()} - {tampered, replayed}
+
+
 def test_incremental_extract_advances_only_after_publishing(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/journal_lines.parquet")
     config = spark.read.parquet(f"{sf001}/etl_config.parquet")

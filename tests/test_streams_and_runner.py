@@ -4,7 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starloom.plans import ledger, operations, ingest, resume, streams
-from starloom.plans.runner import AccountDimensionLoader, FlatAccountDimensionLoader
+from starloom.plans.runner import AccountDimensionLoader
 
 
 def _rows(df, cols=None):
@@ -96,9 +96,29 @@ def test_failed_check_publishes_nothing_and_logs_one_failure(spark, sf0001):
     assert failures.count() == 1
 
 
-def test_batchwise_ledger_run_counts_equal_one_pass_counts(spark, sf0001):
-    root = _root()
-    got = resume.run_ledger_loads(spark, sf0001, root)
-    assert _rows(got) == _rows(resume.run_active_loads(spark, sf0001))
-    flat = FlatAccountDimensionLoader(spark, sf0001, root).table.current()
-    assert _rows(flat) == _rows(ledger.load_account_dimension_type1(spark, sf0001))
+def test_broken_batch_stops_its_dependents_until_it_loads(spark, sf0001):
+    base, root = _root(), _root()
+    spark.read.parquet(f"{sf0001}/etl_config.parquet").write.parquet(f"{base}/etl_config.parquet")
+    spark.read.parquet(f"{sf0001}/journal_lines.parquet").where("batch_no <= 4") \
+        .write.parquet(f"{base}/journal_lines.parquet")
+    required = ["account_name", "normal_side", "owner_email", "account_type", "rollup_group"]
+    accounts = spark.read.parquet(f"{sf0001}/account_extracts.parquet").where("batch_no <= 4").fillna("D", required)
+    # Batch 3 gets a row without a key, which fails the strict column check.
+    keyless = accounts.where("batch_no = 3").limit(1).withColumn("gl_string", F.lit(None).cast("string")) \
+        .withColumn("record_id", F.lit(-1).cast(accounts.schema["record_id"].dataType))
+    accounts.unionByName(keyless).write.parquet(f"{base}/account_extracts.parquet")
+
+    resume.run_active_loads(spark, base, root, strict=True)
+    loaders = resume.ledger_loaders(spark, base, root)
+    assert {t: sorted(loader.published()) for t, loader in loaders.items()} == {
+        "gl_account": [1, 2, 3, 4], "gl_line": [1, 2, 3, 4], "dim_gl_account": [1, 2],
+        "dim_gl_account_flat": [1, 2], "fact_gl_entry": [1, 2]}
+    assert _rows(loaders["gl_account"].rejected()) == [(3, 1)]
+    assert spark.read.parquet(f"{root}/_logs/load_failures").count() == 2
+
+    resume.run_active_loads(spark, base, root)
+    for table, load in (("gl_account", ledger.stage_account_extracts),
+                        ("dim_gl_account", ledger.load_account_dimension),
+                        ("dim_gl_account_flat", ledger.load_account_dimension_type1),
+                        ("fact_gl_entry", ledger.load_journal_fact)):
+        assert _rows(loaders[table].table.current()) == _rows(load(spark, base)), table
