@@ -182,13 +182,15 @@ class JournalFactLoader(BatchLoader):
     def _merge(self, batches: list[int]):
         self.dimension.run(until=max(batches))
         dim = cut_lineage(self.dimension.table.current())
-        fact = self.table.current()
-        rows = self.batches.where(F.col("batch_no").isin(*batches))
-        res = fact_history(rows, self.spec, base=fact.drop("account_key"))
+        res = self._merge_lines(batches, self.table.current().drop("account_key"))
         resolved = lookup_key(res.table, dim, "account_key", ["gl_string"], ["gl_string"],
                               "account_key", at=F.col("posting_date").cast("timestamp_ntz"))
         return resolved.select(*ledger.JOURNAL_FACT_COLUMNS), res.changes
 
+    def _merge_lines(self, batches: list[int], fact: DataFrame) -> scd.LoadResult:
+        rows = self.batches.where(F.col("batch_no").isin(*batches))
+        return fact_history(rows, self.spec, base=fact)
+
     def _check(self, table: DataFrame) -> None:
         if not duplicate_keys(table, list(self.spec.natural_key)).isEmpty():
             raise CheckFailed("duplicate journal line keys")

@@ -50,3 +50,20 @@ def test_audit_keeps_events_that_arrive_out_of_order(spark, sf0001, tmp_path):
         events.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/run_events.parquet")
     whole = streams.stream_run_audit(spark, sf0001)
     assert streams.stream_run_audit(spark, str(tmp_path)).count() == whole.count()
+
+
+def test_streamed_fact_takes_rows_of_published_batches(spark, sf0001, tmp_path):
+    """Half of batch 2 and all of batch 3 stream in after batch 4 was published."""
+    base, root = str(tmp_path), work_folder(spark, "late-lines")
+    lines = spark.read.parquet(f"{sf0001}/journal_lines.parquet").where("batch_no <= 5")
+    spark.read.parquet(f"{sf0001}/account_extracts.parquet").where("batch_no <= 5").write.parquet(f"{base}/account_extracts.parquet")
+    late = "batch_no = 5 or batch_no = 3 or (batch_no = 2 and record_id % 2 = 0)"
+    lines.where(f"not ({late})").write.parquet(f"{base}/journal_lines.parquet")
+    first = {(r.journal_id, r.line_no): r.fact_key for r in streams.stream_journal_fact_load(spark, base, root).collect()}
+    lines.where(late).write.mode("append").parquet(f"{base}/journal_lines.parquet")
+    for _ in range(2):
+        got = streams.stream_journal_fact_load(spark, base, root)
+        want = ledger.load_journal_fact(spark, base)
+        assert sorted(map(str, got.drop("fact_key").collect())) == sorted(map(str, want.drop("fact_key").collect()))
+    keys = {(r.journal_id, r.line_no): r.fact_key for r in got.collect()}
+    assert len(first) < len(keys) == len(set(keys.values())) and first.items() <= keys.items()
