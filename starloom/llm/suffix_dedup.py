@@ -4,6 +4,11 @@ A string's smallest inner 32-gram names it, and equal strings have equal names.
 Names that occur once in the corpus can't belong to repeated strings.  The text
 around the others goes to buckets by name, so all copies of a string meet there.
 
+A passage in many documents would bring the text around all of them together.
+Strings of such crowded names are compared by a 64-bit and a 32-bit hash of all
+their bytes instead.  These go to buckets by hash, where only equal strings meet,
+once per block.
+
 A bucket sorts its suffixes blockwise, one first byte at a time.  Suffixes that
 agree on a first stretch are told apart by the ranks of a difference cover: a
 sparse set of positions such that any two suffixes reach ranked positions after
@@ -19,11 +24,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.exchange import Blocks, answer, contains, keys_of, pack, shared_keys, split
-from starloom.llm.textbytes import hash_windows, mix, row_slices, sliding_minimum, text_buffer
+from starloom.llm.exchange import Blocks, answer, contains, keys_of, pack, shared_keys, split, unpack
+from starloom.llm.textbytes import gather_ranges, hash_windows, mix, row_slices, sliding_minimum, text_buffer
 
 LENGTH, NAME = 200, 32
 PERIOD = 32
+#: Names of more runs than this are crowded.
+CROWD = 1000
 #: Positions modulo PERIOD whose differences give every number below PERIOD.
 COVER = np.array([1, 2, 3, 4, 8, 12, 20])
 
@@ -127,7 +134,66 @@ class ByteText:
         self.runs = np.flatnonzero(np.append(True, new)) if len(self.at) else np.zeros(0, np.int64)
 
 
-def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    def string_hashes(self, runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places, 64-bit and 32-bit hashes of all strings of the given runs."""
+        sizes = np.diff(np.append(self.runs, len(self.at)))[runs]
+        places = self.at[gather_ranges(self.runs[runs], sizes)]
+        edges = np.zeros(len(self.data) + 1, np.int32)
+        np.add.at(edges, self.at[self.runs[runs]], 1)
+        np.add.at(edges, self.at[self.runs[runs]] + sizes + length - 1, -1)
+        inside = np.cumsum(edges)[:-1] > 0
+        own, at = self.data[inside].astype(np.uint64) + np.uint64(1), (np.cumsum(inside) - 1)[places]
+        return places, hash_windows(own, length)[at], (hash_windows(mix(own), length)[at] >> np.uint64(32)).astype(np.uint32)
+
+
+def crowded_names(table: pa.Table, crowd: int) -> list[tuple]:
+    """The replies of ``shared_keys``, with the names of more than ``crowd`` runs as extra."""
+    asked = [unpack(k) for k in table.column("keys").to_pylist()]
+    names, at = np.unique(np.concatenate(asked), return_inverse=True)
+    runs = np.concatenate([np.frombuffer(x, np.uint16) for x in table.column("extra").to_pylist()])
+    crowded = names[np.bincount(at, runs) > crowd]
+    return [(*reply[:3], pack(own[contains(crowded, own)])) for reply, own in zip(shared_keys(table), asked)]
+
+
+def as_spans(places: np.ndarray) -> np.ndarray:
+    """Join ascending places to alternating starts and ends, end exclusive."""
+    breaks = np.flatnonzero(np.diff(places) != 1)
+    return np.stack([places[np.append(0, breaks + 1)], places[np.append(breaks, -1)] + 1], 1).ravel() if len(places) else places
+
+
+def ask_hashes(text: ByteText, runs: np.ndarray, length: int, block: int, buckets: int) -> list[tuple]:
+    """Ask which strings of the runs other blocks have; those repeated here are known."""
+    places, hashes, checks = text.string_hashes(runs, length)
+    order = np.lexsort((checks, hashes))
+    places, hashes, checks = places[order], hashes[order], checks[order]
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1]))
+    known = as_spans(np.sort(places[~(new & np.append(new[1:], True))]))
+    places, hashes, checks = places[new].astype(np.uint32), hashes[new], checks[new]
+    questions = []
+    for bucket, own in split(hashes, buckets):
+        questions.append((block, -1 - bucket, pack(hashes[own]), pickle.dumps((checks[own], places[own], known))))
+        known = known[:0]
+    return questions
+
+
+def match_hashes(table: pa.Table) -> list[tuple]:
+    """Answer ``ask_hashes`` with the spans of string starts that are repeated."""
+    asked = [pickle.loads(x) for x in table.column("extra").to_pylist()]
+    hashes = np.concatenate([unpack(k) for k in table.column("keys").to_pylist()])
+    checks = np.concatenate([own for own, _, _ in asked])
+    order = np.lexsort((checks, hashes))
+    same = (np.diff(hashes[order]) == 0) & (np.diff(checks[order]) == 0)
+    found = np.zeros(len(hashes), bool)
+    found[order] = np.append(False, same) | np.append(same, False)
+    replies, first = [], 0
+    for block, bucket, (_, places, known) in zip(table.column("block").to_pylist(), table.column("bucket").to_pylist(), asked):
+        hit = np.sort(places[found[first:first + len(places)]]).astype(np.int64)
+        replies.append((block, bucket, None, np.append(known, as_spans(hit)).astype(np.int64).tobytes()))
+        first += len(places)
+    return replies
+
+
+def repeated_strings(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Find the bytes inside strings of ``length`` bytes that start elsewhere too.
 
     Texts are UTF-8 bytes; null is empty.  A string lies within one text and may
@@ -136,7 +202,8 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Returns for each row ``doc_id``, ``n_bytes``, ``spans`` (alternating start
     and end byte positions to remove, end exclusive) and ``kept``, the other
-    bytes.
+    bytes.  ``crowd`` bounds how much text one name brings together, and doesn't
+    change the result.
     """
     if length < 2 * PERIOD:
         raise ValueError(f"length must be {2 * PERIOD} at least")
@@ -145,17 +212,21 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def ask_names(table, _):
         text, block = ByteText(table, length), table.column("block")[0].as_py()
-        names = np.unique(text.names[text.runs])
-        return [(block, bucket, pack(names[own]), None) for bucket, own in split(names, buckets)]
+        names, counts = np.unique(text.names[text.runs], return_counts=True)
+        counts = np.minimum(counts, 65535).astype(np.uint16)
+        return [(block, bucket, pack(names[own]), counts[own].tobytes()) for bucket, own in split(names, buckets)]
 
     def ask_strings(table, told):
         text, block = ByteText(table, length), table.column("block")[0].as_py()
         names, counts = np.unique(text.names[text.runs], return_counts=True)
         chosen = np.flatnonzero(contains(names[counts > 1], text.names[text.runs]) | contains(keys_of(told), text.names[text.runs]))
+        crowded = np.sort(np.concatenate([*(unpack(x) for x in told.column("extra").to_pylist() if x), np.zeros(0, np.uint64)]))
+        hashed = contains(crowded, text.names[text.runs[chosen]])
+        questions = ask_hashes(text, chosen[hashed], length, block, 1 + buckets // 4) if hashed.any() else []
+        chosen = chosen[~hashed]
         chosen = chosen[np.argsort(text.names[text.runs[chosen]], kind="stable")]
         sizes = np.diff(np.append(text.runs, len(text.at)))[chosen].tolist()
         begins, data = text.at[text.runs[chosen]].tolist(), text.data.tobytes()
-        questions = []
         for bucket, own in split(text.names[text.runs[chosen]], buckets):
             places: dict[bytes, list[int]] = {}
             for begin, size in zip(begins[own], sizes[own]):
@@ -163,6 +234,9 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             questions.append((block, bucket, None, pickle.dumps((list(places), list(places.values())))))
         return questions
 
+    def find_copies(table):
+        return match_hashes(table) if table.column("bucket")[0].as_py() < 0 else sort_suffixes(table)
+
     def sort_suffixes(table):
         asked = [pickle.loads(x) for x in table.column("extra").to_pylist()]
         strings = [s for own, _ in asked for s in own]
@@ -197,6 +271,6 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.table({"doc_id": table.column("doc_id"), "n_bytes": pa.array(np.diff(offsets), pa.int64()),
                          "spans": pa.array(spans, pa.list_(pa.int64())), "kept": pa.array(kept, pa.binary())})
 
-    shared_names = answer(blocks.ask(ask_names), shared_keys)
-    found = answer(blocks.ask(ask_strings, shared_names), sort_suffixes)
+    shared_names = answer(blocks.ask(ask_names), lambda table: crowded_names(table, crowd))
+    found = answer(blocks.ask(ask_strings, shared_names), find_copies)
     return blocks.tell(remove, "doc_id long, n_bytes long, spans array<long>, kept binary", found)

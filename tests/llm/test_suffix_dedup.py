@@ -44,9 +44,27 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch):
     rows = [(k, "".join(rng.choice([text(rng.randint(0, 200)), rng.choice(passages)]) for _ in range(4))) for k in range(70)]
     rows += [(3, rows[3][1]), (None, rows[8][1]), (80, None), (81, ""), (82, "y" * 5000)]
     table = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kept string")
-    for block_bytes in (4 << 20, 4000):
+    for block_bytes, crowd in ((4 << 20, 1000), (4000, 1000), (4 << 20, 5), (4000, 5), (4000, 0)):
         monkeypatch.setattr("starloom.llm.exchange.BLOCK_BYTES", block_bytes)
-        got = repeated_strings(table, 100).collect()
+        got = repeated_strings(table, 100, crowd).collect()
         made = [(r.doc_id, r.n_bytes, sum(r.spans[1::2]) - sum(r.spans[::2]), len(r.spans) // 2, bytes(r.kept)) for r in got]
         assert sorted(made, key=str) == brute_force(rows, 100)
     assert repeated_strings(table.limit(0)).count() == 0
+
+
+def test_frequent_passage_makes_no_large_group(spark, monkeypatch):
+    """The text around 1,500 copies of a passage must not be sorted in one group."""
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = text(300)
+    rows = [(k, text(150) + passage + text(150)) for k in range(1500)]
+
+    def bounded(text, at, length, sort=repeated_windows):
+        assert len(text) < 100_000
+        return sort(text, at, length)
+
+    monkeypatch.setattr("starloom.llm.suffix_dedup.repeated_windows", bounded)
+    monkeypatch.setattr("starloom.llm.exchange.BLOCK_BYTES", 400_000)
+    got = repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    made = [(r.doc_id, r.n_bytes, sum(r.spans[1::2]) - sum(r.spans[::2]), len(r.spans) // 2, bytes(r.kept)) for r in got]
+    assert sorted(made, key=str) == brute_force(rows, 200)
