@@ -55,12 +55,26 @@ def _signed(value: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (as a signed 64-bit number) of each row."""
-    return map_rows(documents, ["doc_id", "text"], "doc_id long, fingerprint long", lambda batch: {
-        "doc_id": batch.column("doc_id"),
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (as a signed 64-bit number) of each row."""
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return map_rows(hashed, hashed.columns, "doc_id long, text_hash long, fingerprint long", lambda batch: {
+        "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
         "fingerprint": pa.array([_signed(fingerprint(t, shingle)) for t in strings(batch.column("text"))], pa.int64())})
 
 
+def _grouped(documents: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """The fingerprints of all rows with the ``group`` that each is linked to."""
+    prints = cut_lineage(fingerprints(documents, shingle))
+    distinct = prints.select("fingerprint").distinct()
+    masks = [F.struct(F.lit(k).alias("k"), F.col("fingerprint").bitwiseAND(F.lit(_signed(mask))).alias("kept")) for k, mask in enumerate(covering_masks(radius))]
+    tables = distinct.select(F.col("fingerprint").alias("id"), F.explode(F.array(*masks)).alias("at")).select(
+        "id", F.xxhash64("at.k", "at.kept").alias("bucket"))
+    links = link_within_buckets(tables, lambda ones, others: np.bitwise_count((ones[:, None] ^ others).view(np.uint64)) <= radius)
+    labels = connected_components(links)
+    return prints.join(labels, prints["fingerprint"] == labels["node"], "left").select(
+        "doc_id", "text_hash", "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """Group texts whose fingerprints are linked within ``radius`` bits.
 
@@ -69,24 +83,26 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int =
     words have fingerprint 0 and are linked like any other.  Equal fingerprints
     are compared once, whatever the number of their texts.
     """
-    prints = cut_lineage(fingerprints(documents, shingle))
-    distinct = prints.select("fingerprint").distinct()
-    masks = [F.struct(F.lit(k).alias("k"), F.col("fingerprint").bitwiseAND(F.lit(_signed(mask))).alias("kept")) for k, mask in enumerate(covering_masks(radius))]
-    tables = distinct.select(F.col("fingerprint").alias("id"), F.explode(F.array(*masks)).alias("at")).select(
-        "id", F.xxhash64("at.k", "at.kept").alias("bucket"))
-    links = link_within_buckets(tables, lambda ones, others: np.bitwise_count((ones[:, None] ^ others).view(np.uint64)) <= radius)
-    labels = connected_components(links)
-    grouped = prints.join(labels, prints["fingerprint"] == labels["node"], "left").select(
-        "doc_id", "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+    grouped = _grouped(documents, shingle, radius)
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest.hint("rebalance"), "group").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group; all columns stay.
+    """Keep one row of each group, with the smallest ``doc_id``; all columns stay.
 
-    Rows that repeat this ``doc_id`` all stay, for the id can't tell them apart.
+    Where rows repeat this ``doc_id``, their texts decide; of rows with equal ids
+    and texts any one stays.
     """
-    groups = near_duplicates(documents, shingle, radius)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return documents.join(kept.hint("rebalance"), documents["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    rows = _grouped(documents, shingle, radius).groupBy("group", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "copies"))
+    kept = cut_lineage(rows.groupBy("group").agg(first.alias("row")).select("row.*"))
+
+    def chosen(own: DataFrame) -> DataFrame:
+        same = documents["doc_id"].eqNullSafe(own["doc_id"]) & (F.xxhash64(documents["text"]) == own["text_hash"])
+        return documents.join(own.hint("rebalance"), same, "left_semi")
+
+    single, repeated = kept.where("copies = 1"), kept.where("copies > 1")
+    if repeated.isEmpty():
+        return chosen(single)
+    return chosen(single).union(chosen(repeated).dropDuplicates(["doc_id", "text"]))

@@ -71,6 +71,14 @@ def test_groups_equal_brute_force(spark):
     assert near_duplicates(table.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    one, other = "alpha beta gamma delta epsilon", "one two three four five six"
+    rows = [(1, one, "a"), (1, one, "b"), (2, one, "c"), (0, other, "d"), (2, other, "e"), (1, "lone words here", "f"),
+            (None, "without id", "g"), (None, "without id", "h"), (None, one, "i")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, row string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, other), (0, "without id"), (1, one), (1, "lone words here")]
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(2)
     chain = [(k, k + 1) for k in range(100)]
