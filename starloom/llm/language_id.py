@@ -137,9 +137,10 @@ class LanguageModel:
         return path
 
     def label(self, column: pa.Array) -> dict:
-        """Per text: main language, its share of the letters, and the spans."""
+        """Per text: main language, its share of the letters, the spans, and
+        whether any word is in a script that a learned language uses."""
         data, offsets = text_buffer(column)
-        languages, shares, spans = [], [], []
+        languages, shares, spans, readable = [], [], [], []
         for first, last in row_slices(offsets, GROUP_BYTES):
             parts, scores = [], []
             for a, b in row_slices(offsets[first:last + 1]):
@@ -149,6 +150,8 @@ class LanguageModel:
                 del parts[-1].trigrams
             counts = np.concatenate([np.bincount(w.rows, minlength=len(w.text_starts)) for w in parts])
             rows = np.repeat(np.arange(last - first), counts)
+            used = self.written.any(1)[np.concatenate([w.scripts for w in parts])]
+            readable.append(np.bincount(rows[used], minlength=last - first) > 0)
             lengths = np.concatenate([w.lengths for w in parts])
             path = self.best_path(np.concatenate(scores), counts)
             many = len(self.scores)
@@ -160,7 +163,8 @@ class LanguageModel:
             shares.append(np.where(known, letters.max(1) / np.maximum(total, 1), 0))
             begins = np.concatenate([w.starts - w.text_starts[w.rows] for w in parts])
             spans += self._spans(rows, path, begins, begins + lengths, last - first)
-        return {"language": languages, "score": np.concatenate([*shares, np.zeros(0)]), "spans": spans}
+        return {"language": languages, "score": np.concatenate([*shares, np.zeros(0)]), "spans": spans,
+                "readable": np.concatenate([*readable, np.zeros(0, bool)])}
 
     def _spans(self, rows, path, begins, ends, count) -> list[list[tuple]]:
         spans: list[list[tuple]] = [[] for _ in range(count)]
@@ -199,7 +203,15 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, languages: list[str] | None = None) -> DataFrame:
-    """Keep the documents written in one of ``languages`` (default: any learned one)."""
+    """Keep the documents written in one of ``languages`` (default: any learned one).
+
+    A text whose words are all in scripts that no learned language uses is in none.
+    """
     sent = documents.sparkSession.sparkContext.broadcast(model)
     wanted = set(model.languages if languages is None else languages)
-    return keep_rows(documents, "text", lambda column: [x in wanted for x in sent.value.label(column)["language"]])
+
+    def keep(column):
+        made = sent.value.label(column)
+        return [bool(known) and x in wanted for x, known in zip(made["language"], made["readable"])]
+
+    return keep_rows(documents, "text", keep)

@@ -51,12 +51,13 @@ def test_path_is_the_best_of_all(model):
 def test_odd_rows(spark, model):
     rng = random.Random(4)
     rows = [(1, None, "aa"), (2, "", "aa"), (3, "123 !?", None), (4, text(rng, "bb", 3), "aa"), (4, text(rng, "bb", 3), "aa"),
-            (None, text(rng, "cc", 20_000), None), (5, "漢字", None)]
+            (None, text(rng, "cc", 20_000), None), (5, "漢字", None), (6, "漢字 " + text(rng, "aa", 3), None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, language string")
     got = {(r.doc_id, r.language, round(r.score, 3)) for r in identify_languages(documents, model).collect()}
     assert {(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (4, "bb", 1.0), (None, "cc", 1.0)} <= got
     kept = keep_identified(documents, model)
-    assert kept.columns == documents.columns and kept.count() == 4
+    assert kept.columns == documents.columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["4", "4", "6", "None"]
     learned = train_language_model(documents, "language")
     assert learned.languages == ["aa"]
     nothing = train_language_model(documents.limit(0), "language")
