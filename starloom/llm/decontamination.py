@@ -8,7 +8,7 @@ matches join to the longest ones.
 
 Only suffixes that begin with enough consecutive benchmark words are listed:
 no other suffix can match a whole window.  The benchmark is sent to the
-executors in blocks of bounded size; a second block is another pass.
+executors in blocks of bounded size, one at a time; a second block is another pass.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,13 +146,18 @@ def _merged(flat: list[int]) -> list[int]:
     return out
 
 
-def _blocks(benchmark: DataFrame, window: int) -> list[TestSuffixes]:
-    """Read the benchmark in blocks of about BLOCK_BYTES."""
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """Split the benchmark into blocks of about BLOCK_BYTES, which are not read yet."""
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = 1 + total // BLOCK_BYTES
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return [TestSuffixes([tuple(r) for r in rows.where(block == k).collect()], window) for k in range(count)]
+    return [rows.where(block == k) for k in range(count)]
+
+
+def _send(block: DataFrame, window: int) -> Broadcast:
+    """Read and index one block and send it to the executors; the driver keeps no index."""
+    return block.sparkSession.sparkContext.broadcast(TestSuffixes([tuple(r) for r in block.collect()], window))
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -165,12 +171,12 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     words of a shorter item.  Null or wordless texts match nothing.  Rows with
     a repeated ``doc_id`` each keep their own result.
     """
-    sc, result = documents.sparkSession.sparkContext, None
+    result = None
     schema = "doc_id long, n_words long, n_hit long, spans array<long>, item_ids array<string>"
-    blocks = _blocks(benchmark, window)
+    blocks = _blocks(benchmark)
     state = documents.select("doc_id", "text")
     for k, block in enumerate(blocks):
-        sent, later = sc.broadcast(block), k > 0
+        sent, later = _send(block, window), k > 0
 
         def search(batch, sent=sent, later=later):
             column = batch.column("text")
@@ -183,7 +189,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
 
         last = k == len(blocks) - 1
         result = map_rows(state, state.columns, schema if last else f"{schema}, text string", search)
-        state = result if last else cut_lineage(result)
+        if not last:
+            state = cut_lineage(result)
+            sent.destroy()
     return result
 
 
@@ -192,8 +200,9 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
 
     See ``benchmark_matches`` for what counts as a match.
     """
-    for block in _blocks(benchmark, window):
-        sent = documents.sparkSession.sparkContext.broadcast(block)
+    blocks = _blocks(benchmark)
+    for k, block in enumerate(blocks):
+        sent = _send(block, window)
 
         def clean(column, sent=sent):
             found = sent.value.search(*text_buffer(column))
@@ -202,4 +211,7 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
             return keep
 
         documents = keep_rows(documents, "text", clean)
+        if k < len(blocks) - 1:
+            documents = cut_lineage(documents)
+            sent.destroy()
     return documents

@@ -2,8 +2,9 @@
 
 import random
 import re
+import weakref
 
-from starloom.llm.decontamination import benchmark_matches, remove_contaminated
+from starloom.llm.decontamination import TestSuffixes, benchmark_matches, remove_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -62,6 +63,24 @@ def test_blocks_of_the_benchmark_add_up(spark, monkeypatch):
     assert sorted(map(str, benchmark_matches(documents, benchmark).collect())) == whole
 
 
+def test_one_block_of_the_benchmark_is_held_at_a_time(spark, monkeypatch):
+    docs, items = made_up_tables()
+    documents = spark.createDataFrame(docs[:80], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    clean = {r.doc_id for r in benchmark_matches(documents, benchmark).collect() if not r.n_hit}
+    made = []
+
+    def alone(block, *args, build=TestSuffixes.__init__):
+        assert not any(own() for own in made)
+        made.append(weakref.ref(block))
+        build(block, *args)
+
+    monkeypatch.setattr("starloom.llm.decontamination.BLOCK_BYTES", 700)
+    monkeypatch.setattr(TestSuffixes, "__init__", alone)
+    assert {r.doc_id for r in remove_contaminated(documents, benchmark).collect()} == clean
+    assert benchmark_matches(documents, benchmark).count() == 80 and len(made) > 3
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
