@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.byte_bpe import decode_tokens, encode_documents
+from starloom.llm.collocations import find_collocations
 from starloom.llm.decontamination import benchmark_matches
 from starloom.llm.embedding_dedup import link_embeddings
 from starloom.llm.language_id import identify_languages, train_language_model
+from starloom.llm.line_frequency import MEASURES, judge_documents
 from starloom.llm.personal_data import KINDS, find_personal_data, train_span_field
 from starloom.llm.sampling import draw
 from starloom.llm.simhash import near_duplicates
@@ -110,6 +112,18 @@ def repeated_byte_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word and repetition counts of each document and whether the quality rules keep it."""
+    judged = judge_documents(read_table(spark, sf_dir, "documents"))
+    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "n_kept_words")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The best phrases of each language, with their scores and counts."""
+    found = find_collocations(read_table(spark, sf_dir, "documents"))
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
 def _covered(spans: str):
     """The total length of alternating starts and ends.
 
