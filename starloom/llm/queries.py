@@ -22,6 +22,7 @@ from starloom.llm.sampling import draw
 from starloom.llm.simhash import near_duplicates
 from starloom.llm.substring_dedup import repeated_spans
 from starloom.llm.suffix_dedup import repeated_strings
+from starloom.llm.token_alignment import align_tokenizers
 from starloom.llm.toxicity import SAMPLE_ROWS, score_toxicity, train_toxicity_model
 from starloom.sources.tables import read_table
 
@@ -124,6 +125,16 @@ def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
+def tokenizer_alignment(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document.
+
+    ``folder`` holds the tokenizer files and defaults to TOKENIZER_DIR.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    found, _ = align_tokenizers(read_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _covered(spans: str):
     """The total length of alternating starts and ends.
 
