@@ -53,16 +53,14 @@ def _bytes_by_letter() -> dict[str, int]:
 
 
 class Spelling:
-    """The bytes of each token id, one after the other."""
+    """The bytes of each token id."""
 
     def __init__(self, tokens: list[bytes]):
-        self.data = np.frombuffer(b"".join(tokens), np.uint8)
-        self.lengths = np.array([len(t) for t in tokens], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.tokens, self.lengths = tokens, np.array([len(t) for t in tokens], np.int64)
 
-    def spell(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes that the ids stand for."""
-        return self.data[gather_ranges(self.starts[ids], self.lengths[ids])]
+    def spells(self, ids: list[int], text: bytes) -> bool:
+        """Whether the ids stand for these bytes."""
+        return b"".join(map(self.tokens.__getitem__, ids)) == text
 
 
 class TokenizerPair:
@@ -84,6 +82,7 @@ class TokenizerPair:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         bytes_of = lambda k, piece: bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
+        self.written = pa.array([f"{k}{mark}" for k in range(max(len(tokens), len(pieces))) for mark in ",|;"])
         self.spelled_a, self.spelled_b = Spelling(tokens), Spelling([bytes_of(k, p) for k, p in enumerate(pieces)])
 
     def __reduce__(self):
@@ -102,11 +101,13 @@ class TokenizerPair:
         """Ids of both tokenizers; texts that either doesn't spell as they are get none."""
         rows = []
         for text in texts:
-            spaced = (" " + (text or "")).encode()
-            pair = (self.encode_a(" " + text), self.b.encode(text)) if text else ([], [])
-            whole = text and all(len(ids) and spelled.spell(np.array(ids)).tobytes() == spaced for ids, spelled in zip(pair, (self.spelled_a, self.spelled_b)))
-            rows.append(pair if whole else ([], []))
-        return tuple(pa.array([row[side] for row in rows], pa.list_(pa.int32())) for side in (0, 1))
+            spaced = " " + (text or "")
+            pair = (self.encode_a(spaced), self.b.encode(text)) if text else ([], [])
+            data = spaced.encode()
+            whole = self.spelled_a.spells(pair[0], data) and self.spelled_b.spells(pair[1], data)
+            rows.append(tuple(np.array(ids if whole else [], np.int32) for ids in pair))
+        return tuple(pa.ListArray.from_arrays(np.append(0, np.cumsum([len(ids) for ids in side])).astype(np.int32), np.concatenate(side))
+                     for side in zip(*rows))
 
 
 def _token_ends(ids: pa.ListArray, spelled: Spelling) -> pa.Table:
@@ -117,9 +118,9 @@ def _token_ends(ids: pa.ListArray, spelled: Spelling) -> pa.Table:
     return pa.table({"doc": parents, "end": total[1:] - before, "id": flat})
 
 
-def _groups(tokens: pa.Table, cuts: np.ndarray, size: int) -> np.ndarray:
-    """The group of each token: how many shared ends lie before its own."""
-    return np.searchsorted(cuts, tokens["doc"].to_numpy() * size + tokens["end"].to_numpy())
+def _keys(tokens: pa.Table, size: int) -> np.ndarray:
+    """Document and end of each token in one number."""
+    return tokens["doc"].to_numpy() * size + tokens["end"].to_numpy()
 
 
 def _count_links(doc: np.ndarray, links: np.ndarray, times: np.ndarray) -> pa.Table:
@@ -137,9 +138,10 @@ def align(a: pa.ListArray, b: pa.ListArray, pair: TokenizerPair) -> tuple[pa.Tab
     count, pieces = len(a), len(pair.spelled_b.lengths)
     left, right = _token_ends(a, pair.spelled_a), _token_ends(b, pair.spelled_b)
     size = 1 + max([0, *(pc.max(t["end"]).as_py() or 0 for t in (left, right))])
-    shared = left.select(["doc", "end"]).join(right.select(["doc", "end"]), ["doc", "end"], join_type="inner", use_threads=False)
-    cuts = np.sort(shared["doc"].to_numpy() * size + shared["end"].to_numpy())
-    group_a, group_b = _groups(left, cuts, size), _groups(right, cuts, size)
+    keys = [pa.table({"key": _keys(tokens, size)}) for tokens in (left, right)]
+    cuts = np.sort(keys[0].join(keys[1], "key", join_type="inner", use_threads=False)["key"].to_numpy())
+    # A token's group is the number of shared ends before its own.
+    group_a, group_b = (np.searchsorted(cuts, side["key"].to_numpy()) for side in keys)
     ids_a, ids_b = left["id"].to_numpy().astype(np.int64), right["id"].to_numpy().astype(np.int64)
     many_a, many_b = np.bincount(group_a, minlength=len(cuts)), np.bincount(group_b, minlength=len(cuts))
     first_b = np.cumsum(many_b) - many_b
@@ -158,10 +160,10 @@ def align(a: pa.ListArray, b: pa.ListArray, pair: TokenizerPair) -> tuple[pa.Tab
         "n_a": np.bincount(docs_a, minlength=count), "n_b": np.bincount(right["doc"].to_numpy(), minlength=count),
         "n_groups": np.bincount(of_group, minlength=count),
         "n_links": np.bincount(of_group, many_a * many_b, minlength=count).astype(np.int64),
-        "groups_sha256": _digests(ids_a, ids_b, group_a, group_b, many_a, many_b, np.bincount(of_group, many_a + many_b, minlength=count))}
+        "groups_sha256": _digests(pair.written, ids_a, ids_b, group_a, group_b, many_a, many_b, np.bincount(of_group, many_a + many_b, minlength=count))}
 
 
-def _digests(ids_a, ids_b, group_a, group_b, many_a, many_b, sizes) -> list[str]:
+def _digests(written, ids_a, ids_b, group_a, group_b, many_a, many_b, sizes) -> list[str]:
     """A digest of each document's groups, written like ``1,2|3;4|5,6``; '' without tokens."""
     before_a, before_b = np.cumsum(many_a) - many_a, np.cumsum(many_b) - many_b
     place_a = np.arange(len(ids_a)) + before_b[group_a]
@@ -170,8 +172,7 @@ def _digests(ids_a, ids_b, group_a, group_b, many_a, many_b, sizes) -> list[str]
     ids[place_a], ids[place_b] = ids_a, ids_b
     ends = np.cumsum(many_a + many_b)
     marks[ends - many_b - 1], marks[ends - 1] = 1, 2
-    written = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array([",", "|", ";"]).take(pa.array(marks)), "")
-    data, offsets = text_buffer(written)
+    data, offsets = text_buffer(written.take(pa.array(3 * ids + marks)))
     borders = offsets[np.append(0, np.cumsum(sizes)).astype(np.int64)]
     return [hashlib.sha256(data[a:b - 1]).hexdigest() if b > a else "" for a, b in zip(borders, borders[1:])]
 
