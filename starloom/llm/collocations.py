@@ -5,10 +5,10 @@ columns, padded where a piece of text ends.  A rollup over these columns sums th
 windows that share their first words, so it yields the count of every shorter
 phrase too, and of all words.
 
-A phrase can only be frequent if all its neighbouring pairs are.  So windows stop
-at the first rare pair.  Which pairs may be frequent is told by a bit map of a
-fixed size, whatever the size of the corpus.  It may let rare pairs pass, never
-the reverse, so the counts that matter are exact.
+A phrase can only be frequent if all phrases inside it are.  So windows end before
+they take in a rare word, pair or triple.  Which of these may be frequent is told
+by a bit map of a fixed size, whatever the size of the corpus.  It may let rare
+ones pass, never the reverse, so the counts that matter are exact.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ from starloom.session import work_folder
 
 LONGEST = 5
 MAP_BITS = 25
-SLICE_BYTES = 4 << 20
+#: Phrases up to this size are looked up in the bit map.
+TESTED = 3
+#: A task adds up its windows before it sends them on, in tables of this many rows.
+TABLE_ROWS = 1 << 19
 BREAKS = byte_class(b".,;:!?\n\x0b\x0c\r")
 WORD_BYTES = ~(BREAKS | byte_class(b" \t"))
 COLUMNS = [f"w{k}" for k in range(LONGEST)]
@@ -49,65 +52,87 @@ class Words:
         self.langs = langs[rows]
         self.adjoins = (rows[1:] == rows[:-1]) & (pieces[1:] == pieces[:-1])
 
-    def grams(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of single words and of neighbouring pairs; ``seeds`` has one of each language."""
+    def phrases(self, seeds: np.ndarray, cells: np.ndarray, tested: int, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """By size, a hash of the phrase at each word and whether it may be frequent.
+
+        ``seeds`` has a number for each language.  A phrase may be frequent if both
+        phrases one word shorter may, and if the map says so; the map is asked
+        for sizes up to ``tested``.
+        """
         words = mix(hash_words(self.data, self.starts, self.ends) + seeds[self.langs])
-        return words, mix(words[:-1] * np.uint64(3) + words[1:])
+        found, grams, may = [], words, np.ones(len(words), bool)
+        for size in range(1, longest + 1):
+            if size > 1:
+                grams, may = mix(grams[:-1] * np.uint64(3) + words[size - 1:]), may[:-1] & may[1:]
+            if size == 2:
+                may &= self.adjoins
+            if size <= tested:
+                may = may & _set(cells, grams)
+            found.append((grams, may))
+        return found
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Array, np.ndarray]]:
-    """Words of a few megabytes of text, the languages they point to, and a hash of each."""
+    """Words of about a megabyte of text, the languages they point to, and a hash of each."""
     for batch in batches:
         data, offsets = text_buffer(batch.column("text"))
         coded = batch.column("lang").dictionary_encode()
         names, places = text_buffer(coded.dictionary)
         seeds = np.array([xxhash.xxh64_intdigest(names[a:b].tobytes()) for a, b in zip(places, places[1:])], np.uint64)
         codes = coded.indices.to_numpy()
-        for first, last in row_slices(offsets, SLICE_BYTES):
+        for first, last in row_slices(offsets):
             words = Words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], codes[first:last])
             if len(words.starts):
                 yield words, coded.dictionary, seeds
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and pairs by their place in the bit map, counted slice by slice."""
-    for words, _, seeds in _slices(batches):
-        singles, pairs = words.grams(seeds)
-        places = np.concatenate([singles, pairs[words.adjoins]]) >> np.uint64(64 - MAP_BITS - 16)
-        found, times = np.unique(places, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(times)], ["gram", "times"])
+def _counted(texts: DataFrame, least: int, cells: np.ndarray, sizes: range) -> np.ndarray:
+    """Add the phrases of some sizes that may occur ``least`` times or more to the map."""
+    sent = texts.sparkSession.sparkContext.broadcast(cells)
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _, seeds in _slices(batches):
+            levels = words.phrases(seeds, sent.value, sizes[0] - 1, sizes[-1])
+            grams = np.concatenate([grams[may] for grams, may in levels[sizes[0] - 1:]])
+            found, times = np.unique(grams >> np.uint64(64 - MAP_BITS - 16), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(times)], ["gram", "times"])
 
-def frequent_grams(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit map of the words and pairs that may occur ``least`` times or more."""
-    counts = texts.mapInArrow(_count_grams, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+    counts = texts.mapInArrow(counted, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
     places = counts.where(F.col("times") >= least).select(F.shiftright("gram", 16).alias("place"))
     made = places.groupBy(F.shiftright("place", 5).alias("cell")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place & 31 AS int)))").alias("bits")).toArrow()
-    cells = np.zeros(1 << (MAP_BITS - 5), np.uint32)
-    cells[made.column("cell").to_numpy()] = made.column("bits").to_numpy().astype(np.uint32)
+    cells = cells.copy()
+    cells[made.column("cell").to_numpy()] |= made.column("bits").to_numpy().astype(np.uint32)
     return cells
 
 
+def frequent_phrases(texts: DataFrame, least: int) -> np.ndarray:
+    """A bit map of the words, pairs and triples that may occur ``least`` times or more.
+
+    Triples are counted only where both of their pairs may be frequent.
+    """
+    words_and_pairs = _counted(texts, least, np.zeros(1 << (MAP_BITS - 5), np.uint32), range(1, TESTED))
+    return _counted(texts, least, words_and_pairs, range(TESTED, TESTED + 1))
+
+
 def _set(cells: np.ndarray, grams: np.ndarray) -> np.ndarray:
     places = (grams >> np.uint64(64 - MAP_BITS)).astype(np.int64)
     return (cells[places >> 5] >> (places & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
 
 
 def _windows(words: Words, langs: pa.Array, seeds: np.ndarray, cells: np.ndarray) -> pa.Table:
-    """Each word with the words after it, up to the first rare pair, counted."""
-    singles, pairs = words.grams(seeds)
+    """Each word with the words after it, as far as they may be frequent, counted."""
+    levels = words.phrases(seeds, cells, TESTED, LONGEST)
     lengths = words.ends - words.starts
     offsets = np.append(0, np.cumsum(lengths)).astype(np.int64)
     spelled = np.ascontiguousarray(words.data[gather_ranges(words.starts, lengths)])
     spelled = pa.Array.from_buffers(pa.large_string(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(spelled)]).dictionary_encode()
     ids = spelled.indices.to_numpy().astype(np.int32)
-    inside = _set(cells, singles)
-    linked = np.append(words.adjoins & _set(cells, pairs), False)
-    columns = {"lang": words.langs, COLUMNS[0]: np.where(inside, ids, -1)}
-    for k in range(1, LONGEST):
-        inside = inside & np.append(linked[k - 1:], np.zeros(k - 1, bool))
-        columns[COLUMNS[k]] = np.where(inside, np.append(ids[k:], np.zeros(k, np.int32)), -1)
+    columns = {"lang": words.langs}
+    for k, (_, may) in enumerate(levels):
+        column = np.full(len(ids), -1, np.int32)
+        column[:len(may)] = np.where(may, ids[k:], -1)
+        columns[COLUMNS[k]] = column
     counted = pa.table(columns).group_by(["lang", *COLUMNS], use_threads=False).aggregate([([], "count_all")])
     names = pa.concat_arrays([spelled.dictionary.cast(pa.string()), pa.array([""])])
     last = len(names) - 1
@@ -115,17 +140,36 @@ def _windows(words: Words, langs: pa.Array, seeds: np.ndarray, cells: np.ndarray
     return pa.table([langs.take(counted.column("lang")), *texts, counted.column("count_all")], ["lang", *COLUMNS, "times"])
 
 
+def _added_up(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Merge equal windows of successive tables."""
+    held: list[pa.Table] = []
+    for table in tables:
+        held.append(table)
+        if sum(map(len, held)) > TABLE_ROWS:
+            held = [_sum(held)]
+            if len(held[0]) > TABLE_ROWS // 2:
+                yield held.pop()
+    if held:
+        yield _sum(held)
+
+
+def _sum(tables: list[pa.Table]) -> pa.Table:
+    summed = pa.concat_tables(tables).group_by(["lang", *COLUMNS], use_threads=False).aggregate([("times", "sum")])
+    return summed.rename_columns(["lang", *COLUMNS, "times"])
+
+
 def count_phrases(texts: DataFrame, least: int) -> DataFrame:
     """How often each phrase of up to five words occurs, by ``lang``.
 
     Returns ``lang``, ``words`` and ``times`` for all phrases with ``least``
     occurrences or more.  The row without words counts all words of the language.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(frequent_grams(texts, least))
+    sent = texts.sparkSession.sparkContext.broadcast(frequent_phrases(texts, least))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, langs, seeds in _slices(batches):
-            yield from _windows(words, langs, seeds, sent.value).to_batches()
+        windows = (_windows(words, langs, seeds, sent.value) for words, langs, seeds in _slices(batches))
+        for table in _added_up(windows):
+            yield from table.to_batches()
 
     longest = texts.mapInArrow(counted, "lang string, " + ", ".join(f"{c} string" for c in COLUMNS) + ", times long")
     sums = longest.rollup("lang", *COLUMNS).agg(F.sum("times").alias("times"))
