@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -26,15 +27,22 @@ def map_rows(df: DataFrame, columns: list[str], schema: str, work: Callable[[pa.
 
 
 def keep_rows(df: DataFrame, column: str, keep: Callable[[pa.Array], object]) -> DataFrame:
-    """Keep the rows for which ``keep`` of one column's values is true; all columns stay."""
-    position = df.columns.index(column)
+    """Keep the rows for which ``keep`` of one column's values is true; all columns stay.
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(_array(keep(batch.column(position))))
+    Only this column is sent to Python, and only a flag comes back.
+    """
+    def kept(values: pa.Array) -> pa.Array:
+        return _array(keep(values)).cast(pa.bool_())
+
+    return df.where(F.arrow_udf(kept, "boolean")(F.col(column)))
+
+
+def change_text(df: DataFrame, column: str, change: Callable[[str | None], str | None]) -> DataFrame:
+    """Replace the values of one text column; only this column is sent to Python."""
+    def changed(values: pa.Array) -> pa.Array:
+        return pa.array([change(value) for value in strings(values)], values.type)
 
-    return df.mapInArrow(kept, df.schema)
+    return df.withColumn(column, F.arrow_udf(changed, "string")(F.col(column)))
 
 
 def strings(column: pa.Array) -> Iterator[str | None]:

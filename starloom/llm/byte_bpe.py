@@ -14,13 +14,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starloom.llm.arrow import map_rows
 from starloom.llm.characters import SPACE, character_classes, code_points
 from starloom.llm.textbytes import gather_ranges, hash_words, mix, row_slices, text_buffer
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 CACHED_WORDS = 200_000
 #: Endings that stay with their apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -146,9 +147,9 @@ class ByteBpe:
         ids = np.flatnonzero(self.lengths)
         keys = hash_words(self.bytes, self.starts[ids], self.starts[ids] + self.lengths[ids])
         self.hash = PerfectHash(keys)
-        slots = self.hash.slots(keys)
-        self.keys, self.ids = np.zeros(self.hash.size, np.uint64), np.zeros(self.hash.size, np.int64)
-        self.keys[slots], self.ids[slots] = keys, ids
+        self.ids = np.zeros(self.hash.size, np.int64)
+        self.ids[self.hash.slots(keys)] = ids
+        self.tokens = pa.array(tokens, pa.large_binary())
         self.cache: dict[bytes, list[int]] = {}
 
     @classmethod
@@ -165,15 +166,13 @@ class ByteBpe:
             own = data[offsets[first]:offsets[last]]
             rows = offsets[first:last + 1] - offsets[first]
             starts = split_pretokens(own, rows)
-            ends = np.append(starts[1:], len(own))
-            keys = hash_words(own, starts, ends)
-            _, distinct, which = np.unique(keys, return_index=True, return_inverse=True)
-            slots = self.hash.slots(keys[distinct])
-            known = self.keys[slots] == keys[distinct]
-            flat, sizes = self.ids[slots], np.ones(len(distinct), np.int64)
-            at = np.arange(len(distinct))
-            missing = np.flatnonzero(~known)
-            merged = self._merge_all(own.tobytes(), starts[distinct[missing]].tolist(), ends[distinct[missing]].tolist())
+            borders = pa.py_buffer(np.append(starts, len(own)).astype(np.int64))
+            words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, borders, pa.py_buffer(np.ascontiguousarray(own))]).dictionary_encode()
+            spelled, edges = text_buffer(words.dictionary)
+            flat = self.ids[self.hash.slots(hash_words(spelled, edges[:-1], edges[1:]))]
+            missing = np.flatnonzero(~pc.equal(self.tokens.take(pa.array(flat)), words.dictionary).to_numpy(zero_copy_only=False))
+            merged = self._merge_all(words.dictionary.take(pa.array(missing)).to_pylist())
+            which, sizes, at = words.indices.to_numpy(), np.ones(len(flat), np.int64), np.arange(len(flat))
             sizes[missing] = [len(x) for x in merged]
             at[missing] = len(flat) + np.cumsum(sizes[missing]) - sizes[missing]
             flat = np.concatenate([flat, np.fromiter(chain.from_iterable(merged), np.int64)])
@@ -184,10 +183,9 @@ class ByteBpe:
         ends = np.cumsum(np.concatenate([*counts, np.zeros(0, np.int64)]))
         return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate([*parts, np.zeros(0, np.int32)])))
 
-    def _merge_all(self, data: bytes, starts: list[int], ends: list[int]) -> list[list[int]]:
+    def _merge_all(self, words: list[bytes]) -> list[list[int]]:
         cache, out = self.cache, []
-        for start, end in zip(starts, ends):
-            word = data[start:end]
+        for word in words:
             ids = cache.get(word)
             if ids is None:
                 ids = merge_bytes(word, self.ranks)
@@ -229,10 +227,25 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
         "doc_id": batch.column("doc_id"), "token_ids": sent.value.encode(batch.column("text"))})
 
 
+def round_trip(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """Encode each text and decode its tokens again, in one pass.
+
+    Returns ``doc_id``, ``token_ids`` and ``decoded`` for every row, repeated
+    ones too; see ``encode_documents``.
+    """
+    sent = _broadcast(documents, ranks_path)
+
+    def both(batch: pa.RecordBatch) -> dict:
+        ids = sent.value.encode(batch.column("text"))
+        return {"doc_id": batch.column("doc_id"), "token_ids": ids, "decoded": sent.value.decode(ids)}
+
+    return map_rows(documents, ["doc_id", "text"], "doc_id long, token_ids array<int>, decoded binary", both)
+
+
 def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Replace ``token_ids`` by the ``decoded`` bytes; other columns stay."""
+    """Replace ``token_ids`` by the ``decoded`` bytes; other columns stay, but for one of that name."""
     sent = _broadcast(encoded, ranks_path)
-    others = [c for c in encoded.columns if c != "token_ids"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name != "token_ids")
+    others = [c for c in encoded.columns if c not in ("token_ids", "decoded")]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name in others)
     return map_rows(encoded, encoded.columns, f"{schema}, decoded binary", lambda batch: {
         **{c: batch.column(c) for c in others}, "decoded": sent.value.decode(batch.column("token_ids"))})

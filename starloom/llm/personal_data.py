@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrow import map_rows, strings
+from starloom.llm.arrow import change_text, map_rows, strings
 from starloom.llm.sampling import draw
 
 KINDS = ("email", "ip", "card", "phone")
@@ -246,10 +246,4 @@ def redact(text: str | None, field: SpanField) -> str | None:
 def redact_documents(documents: DataFrame, field: SpanField) -> DataFrame:
     """Redact personal data in ``text``; other columns and all rows stay."""
     sent = documents.sparkSession.sparkContext.broadcast(field)
-
-    def clean(batches):
-        for batch in batches:
-            texts = pa.array([redact(text, sent.value) for text in strings(batch.column("text"))], batch.schema.field("text").type)
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
-
-    return documents.mapInArrow(clean, documents.schema)
+    return change_text(documents, "text", lambda text: redact(text, sent.value))

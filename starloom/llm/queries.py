@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.byte_bpe import decode_tokens, encode_documents
+from starloom.llm.byte_bpe import round_trip
 from starloom.llm.collocations import find_collocations
 from starloom.llm.decontamination import benchmark_matches
 from starloom.llm.embedding_dedup import link_embeddings
@@ -42,12 +42,11 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, ranks_path: str | None = No
     ``ranks_path`` defaults to the multilingual vocabulary in TOKENIZER_DIR.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = encode_documents(read_table(spark, sf_dir, "documents"), path)
-    digests = encoded.select(
+    found = round_trip(read_table(spark, sf_dir, "documents"), path)
+    return found.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"), "token_ids")
-    return decode_tokens(digests, path).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def _fold(parts: int):

@@ -6,8 +6,9 @@ import random
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from starloom.llm.byte_bpe import ByteBpe, PerfectHash, decode_tokens, encode_documents
+from starloom.llm.byte_bpe import ByteBpe, PerfectHash, decode_tokens, encode_documents, round_trip
 from starloom.llm.textbytes import mix
 
 import numpy as np
@@ -42,6 +43,12 @@ def test_ids_equal_tiktoken(bpe):
     assert bpe.decode(ids).to_pylist() == [(t or "").encode() for t in texts]
 
 
+def test_words_with_equal_polynomial_hashes_stay_apart(bpe):
+    """Made-up words after the Thue-Morse sequence, on which sums of powers agree."""
+    words = ["".join("ab"[(k.bit_count() + flip) % 2] for k in range(2048)) for flip in (0, 1)]
+    assert [x.decode() for x in bpe.decode(bpe.encode(pa.array(words))).to_pylist()] == words
+
+
 def test_perfect_hash_fills_every_slot():
     for size in (0, 1, 2, 1000):
         keys = mix(np.arange(1, size + 1, dtype=np.uint64))
@@ -55,3 +62,8 @@ def test_documents_round_trip(spark, path):
     back = decode_tokens(encoded, path).collect()
     assert sorted((str(r.doc_id), bytes(r.decoded)) for r in back) == sorted((str(k), (t or "").encode()) for k, t, _ in rows)
     assert encode_documents(documents.limit(0), path).count() == 0
+    once = round_trip(documents, path)
+    assert sorted(map(str, once.select("doc_id", "token_ids").collect())) == sorted(map(str, encoded.select("doc_id", "token_ids").collect()))
+    assert sorted(bytes(r.decoded) for r in once.collect()) == sorted((t or "").encode() for _, t, _ in rows)
+    renamed = encoded.withColumn("decoded", F.lit("a column of that name"))
+    assert sorted(bytes(r.decoded) for r in decode_tokens(renamed, path).collect()) == sorted(bytes(r.decoded) for r in back)
