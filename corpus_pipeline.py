@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.byte_bpe import decode_tokens, encode_documents
+from starloom.llm.byte_bpe import round_trip
 from starloom.llm.decontamination import remove_contaminated
 from starloom.llm.language_id import keep_identified, train_language_model
 from starloom.llm.personal_data import redact_documents, train_span_field
@@ -47,8 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text, with the text that its ``token_ids`` decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = encode_documents(docs, path).withColumn("ids", F.col("token_ids"))
-    return decode_tokens(encoded, path).select("doc_id", F.col("ids").alias("token_ids"), F.col("decoded").cast("string").alias("text"))
+    return round_trip(docs, path).select("doc_id", "token_ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [
