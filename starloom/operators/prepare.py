@@ -44,14 +44,17 @@ def parse_amount_text(text: Column, scale: int = 2) -> tuple[Column, Column]:
     Spaces around the value and thousands commas are removed; an optionally
     signed decimal is read and rounded half away from zero.  Returns
     ``(amount, malformed)``: NULL, empty, blank and ``n/a`` (any case) give a
-    NULL amount and are not malformed; other text that is not a number is.
+    NULL amount and are not malformed; other text is, if it is not a number or
+    one too large for the type.  Digits beyond the 18th place are cut off, not
+    rounded, so that the value is rounded once.
     """
     cleaned = F.replace(F.trim(text), F.lit(","), F.lit(""))
     empty = text.isNull() | (F.trim(text) == "") | (F.lower(F.trim(text)) == "n/a")
     numeric = cleaned.rlike(DECIMAL_TEXT)
-    value = F.round(cleaned.try_cast("decimal(38,18)"), scale).cast(f"decimal(18,{scale})")
+    places = F.regexp_replace(cleaned, r"(\.[0-9]{18})[0-9]+", "$1")
+    value = F.round(places.try_cast("decimal(38,18)"), scale).try_cast(f"decimal(18,{scale})")
     amount = F.when(~empty & numeric, value)
-    malformed = ~empty & ~numeric
+    malformed = ~empty & amount.isNull()
     return amount, malformed
 
 
@@ -62,9 +65,3 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
         expr = F.when(cond, F.lit(reason)) if expr is None else \
             F.when(cond, F.lit(reason)).otherwise(expr)
     return expr
-
-
-def split_rejects(df: DataFrame, reason_col: str = "reject_reason") -> tuple[DataFrame, DataFrame]:
-    """Clean rows (no reason) and the quarantine (rows with a reason)."""
-    return (df.where(F.col(reason_col).isNull()).drop(reason_col),
-            df.where(F.col(reason_col).isNotNull()))

@@ -14,11 +14,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.sources.tables import read_if_written
+
 LOG_COLUMNS = ("batch_no int, snapshot string, insert_count bigint, update_count bigint")
 
 
@@ -42,10 +43,7 @@ class PublishedTable:
         self.log_path = f"{self.root}/_publish_log"
 
     def log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, self.log_path)
 
     def published_batches(self) -> set[int]:
         log = self.log()

@@ -9,11 +9,11 @@ extracted rows are published: a run stopped earlier re-reads the same rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dedupe import distinct_records
+from starloom.sources.tables import read_if_written
 
 
 def beyond_mark(ts_col: str, id_col: str, mark_ts, mark_id) -> Column:
@@ -63,11 +63,8 @@ class MarkStore:
         self.path = path
 
     def latest(self, table_name: str):
-        try:
-            marks = self.spark.read.parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        marks = read_if_written(self.spark, self.path)
+        if marks is None:
             return None
         row = (marks.where(F.col("table_name") == table_name)
                .orderBy(F.col("stored_seq").desc()).first())
@@ -100,9 +97,5 @@ def run_incremental_extract(spark: SparkSession, rows: DataFrame, config: DataFr
 
 
 def _seq_of(store: MarkStore) -> int:
-    try:
-        return store.spark.read.parquet(store.path).agg(F.max("stored_seq")).first()[0] or 0
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0
+    marks = read_if_written(store.spark, store.path)
+    return 0 if marks is None else marks.agg(F.max("stored_seq")).first()[0] or 0

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from starloom.sources.manifest import check_drops
+from starloom.sources.tables import read_if_written
 
 
 class DropCheckWriter:
@@ -23,11 +23,8 @@ class DropCheckWriter:
         self.checked_path = f"{root.rstrip('/')}/checked"
 
     def _seen_before(self, epoch_id: int) -> DataFrame | None:
-        try:
-            seen = self.spark.read.parquet(self.seen_path)
-        except AnalysisException:
-            return None
-        return seen.where(F.col("epoch") < epoch_id).select("sha256_hex")
+        seen = read_if_written(self.spark, self.seen_path)
+        return None if seen is None else seen.where(F.col("epoch") < epoch_id).select("sha256_hex")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         checked = check_drops(batch, self._seen_before(epoch_id))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from starloom.operators.fact import fact_history
 from starloom.operators.scd import LoadResult
 from starloom.plans.runner import AccountDimensionLoader, JournalFactLoader
 from starloom.session import cut_lineage
+from starloom.sources.tables import read_if_written
 
 
 class LandedFactLoader(JournalFactLoader):
@@ -71,19 +71,12 @@ class JournalFactStream:
         self.dimension = AccountDimensionLoader(spark, base_dir, f"{self.root}/tables")
 
     def landed(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.landing)
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, self.landing)
 
     def applied_through(self) -> int:
         """The last epoch whose lines are in the fact, -1 before the first."""
-        try:
-            return self.spark.read.parquet(self.applied).agg(F.max("epoch")).first()[0]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return -1
+        applied = read_if_written(self.spark, self.applied)
+        return -1 if applied is None else applied.agg(F.max("epoch")).first()[0]
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite") \
