@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -188,7 +189,7 @@ class ByteBpe:
         for word in words:
             ids = cache.get(word)
             if ids is None:
-                ids = merge_bytes(word, self.ranks)
+                ids = array("i", merge_bytes(word, self.ranks))
                 if len(word) < 64:
                     if len(cache) >= CACHED_WORDS:
                         cache.clear()
