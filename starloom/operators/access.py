@@ -178,3 +178,31 @@ def effective_permissions(permissions: DataFrame, principals: DataFrame,
             .join(p, ["db_name", "principal_id"], "inner")
             .select("db_name", "principal_id", "principal_name", "principal_type", "state",
                     "permission_name", "class_desc", "major_id", "minor_id", "via"))
+
+
+INDIVIDUAL_TYPES = ("S", "U")
+BUILT_IN_NAMES = ("dbo", "guest", "INFORMATION_SCHEMA", "sys")
+WRITE_PERMISSIONS = ("INSERT", "UPDATE", "DELETE")
+GRANTED = ("G", "W")
+
+
+def policy_violations(permissions: DataFrame, principals: DataFrame, effective: DataFrame) -> DataFrame:
+    """Where individuals hold what only roles should hold, or may write to tables.
+
+    ``individual_grant``: a permission is granted to a person's own login.
+    ``direct_write``: a person may insert, update or delete, directly or through
+    roles, and no denial cancels it for the same object.  ``effective`` is the
+    result of ``effective_permissions``; ``via`` is the shortest chain of roles.
+    """
+    people = principals.where(F.col("type").isin(*INDIVIDUAL_TYPES) & (F.col("principal_id") > 0)
+                              & ~F.col("name").isin(*BUILT_IN_NAMES)).select(
+        "db_name", "principal_id", F.col("name").alias("principal_name")).dropDuplicates(["db_name", "principal_id"])
+    what = ["permission_name", "class_desc", "major_id", "minor_id"]
+    granted = F.col("state").isin(*GRANTED)
+    own = permissions.where(granted).select(
+        "db_name", F.col("grantee_principal_id").alias("principal_id"), *what, F.lit("individual_grant").alias("rule"), F.lit(0).alias("via")).distinct()
+    writes = effective.where(F.col("permission_name").isin(*WRITE_PERMISSIONS)).groupBy("db_name", "principal_id", *what).agg(
+        F.min(F.when(granted, F.col("via"))).alias("via"), F.max(F.col("state") == "D").alias("denied"))
+    direct = writes.where(F.col("via").isNotNull() & ~F.col("denied")).select("db_name", "principal_id", *what, F.lit("direct_write").alias("rule"), "via")
+    return own.unionByName(direct).join(people, ["db_name", "principal_id"]).select(
+        "db_name", "principal_id", "principal_name", "rule", *what, F.col("via").cast("int").alias("via"))

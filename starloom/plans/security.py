@@ -46,6 +46,12 @@ def effective_permissions(spark: SparkSession, base_dir: str) -> DataFrame:
                                         principals, memberships)
 
 
+def access_policy_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grants to individuals instead of roles, and individuals who can write to tables."""
+    return access.policy_violations(read_table(spark, base_dir, "db_permissions"), _principals(spark, base_dir),
+                                    cut_lineage(effective_permissions(spark, base_dir)))
+
+
 def orphan_role_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Role memberships pointing at principals missing from the same database."""
     return access.orphan_members(read_table(spark, base_dir, "role_members"),
