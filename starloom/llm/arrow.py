@@ -22,6 +22,8 @@ def map_rows(df: DataFrame, columns: list[str], schema: str, work: Callable[[pa.
             if batch.num_rows:
                 made = work(batch)
                 yield pa.RecordBatch.from_arrays([_array(made[name]) for name in names], names)
+                del batch, made
+                pa.default_memory_pool().release_unused()
 
     return df.select(*columns).mapInArrow(mapped, schema)
 
@@ -32,6 +34,7 @@ def keep_rows(df: DataFrame, column: str, keep: Callable[[pa.Array], object]) ->
     Only this column is sent to Python, and only a flag comes back.
     """
     def kept(values: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return _array(keep(values)).cast(pa.bool_())
 
     return df.where(F.arrow_udf(kept, "boolean")(F.col(column)))
@@ -40,6 +43,7 @@ def keep_rows(df: DataFrame, column: str, keep: Callable[[pa.Array], object]) ->
 def change_text(df: DataFrame, column: str, change: Callable[[str | None], str | None]) -> DataFrame:
     """Replace the values of one text column; only this column is sent to Python."""
     def changed(values: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return pa.array([change(value) for value in strings(values)], values.type)
 
     return df.withColumn(column, F.arrow_udf(changed, "string")(F.col(column)))
