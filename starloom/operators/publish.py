@@ -92,3 +92,11 @@ class PublishedTable:
         if log is None:
             return self.spark.createDataFrame([], LOG_COLUMNS).drop("snapshot")
         return log.select("batch_no", "insert_count", "update_count")
+
+    def changes(self) -> DataFrame | None:
+        """The change feeds of all published snapshots; None before the first."""
+        log = self.log()
+        if log is None:
+            return None
+        snapshots = [r[0] for r in log.select("snapshot").distinct().collect()]
+        return self.spark.read.parquet(*[f"{s.removesuffix('/table')}/changes" for s in snapshots])

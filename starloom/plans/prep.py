@@ -89,6 +89,28 @@ def journal_natural_key_hash(spark: SparkSession, base_dir: str) -> DataFrame:
                        natural_key_hash(["journal_id", "line_no"]).alias("nk_hash"))
 
 
+def check_account_rows(rows: DataFrame) -> DataFrame:
+    """Add the parsed ``budget_amount`` and a ``reject_reason``, which clean rows lack."""
+    amount, malformed = parse_amount_text(F.col("budget_text"))
+    gl = F.col("gl_string")
+    reason = first_reason((gl.isNull(), "null_gl_string"),
+                          (~gl.rlike(GL_STRING_PATTERN), "bad_gl_string"),
+                          (malformed, "bad_budget"))
+    return rows.select("*", amount.alias("budget_amount"), reason.alias("reject_reason"))
+
+
+def check_journal_rows(rows: DataFrame) -> DataFrame:
+    """Clean the ``currency`` and add a ``reject_reason``, which clean rows lack."""
+    currency = F.upper(F.trim(F.col("currency")))
+    gl = F.col("gl_string")
+    reason = first_reason((gl.isNull(), "null_gl_string"),
+                          (~gl.rlike(GL_STRING_PATTERN), "bad_gl_string"),
+                          (F.col("amount").isNull(), "null_amount"),
+                          (F.coalesce(~currency.rlike(CURRENCY_PATTERN), F.lit(True)),
+                           "bad_currency"))
+    return rows.withColumns({"reject_reason": reason, "currency": currency})
+
+
 def standardize_account_extracts(spark: SparkSession, base_dir: str,
                                  quarantine: str | None = None) -> DataFrame:
     """Accounts with parsed budgets and a reject reason for bad rows.
@@ -96,15 +118,9 @@ def standardize_account_extracts(spark: SparkSession, base_dir: str,
     Rejected rows are also written to ``quarantine`` (default: a fresh folder).
     """
     rows = distinct_records(read_table(spark, base_dir, "account_extracts"))
-    amount, malformed = parse_amount_text(F.col("budget_text"))
-    gl = F.col("gl_string")
-    reason = first_reason((gl.isNull(), "null_gl_string"),
-                          (~gl.rlike(GL_STRING_PATTERN), "bad_gl_string"),
-                          (malformed, "bad_budget"))
-    return _quarantined(rows.select(
+    return _quarantined(check_account_rows(rows).select(
         "record_id", "batch_no", "gl_string", "company_code", "account_name", "account_type",
-        "rollup_group", "normal_side", "owner_email", amount.alias("budget_amount"),
-        reason.alias("reject_reason")), quarantine)
+        "rollup_group", "normal_side", "owner_email", "budget_amount", "reject_reason"), quarantine)
 
 
 def standardize_journal_lines(spark: SparkSession, base_dir: str,
@@ -114,17 +130,10 @@ def standardize_journal_lines(spark: SparkSession, base_dir: str,
     Rejected rows are also written to ``quarantine`` (default: a fresh folder).
     """
     rows = distinct_records(read_table(spark, base_dir, "journal_lines"))
-    currency = F.upper(F.trim(F.col("currency")))
-    gl = F.col("gl_string")
-    reason = first_reason((gl.isNull(), "null_gl_string"),
-                          (~gl.rlike(GL_STRING_PATTERN), "bad_gl_string"),
-                          (F.col("amount").isNull(), "null_amount"),
-                          (F.coalesce(~currency.rlike(CURRENCY_PATTERN), F.lit(True)),
-                           "bad_currency"))
-    return _quarantined(rows.select(
+    return _quarantined(check_journal_rows(rows).select(
         "record_id", "batch_no", "journal_id", "line_no", "company_code", "gl_string",
-        "posting_date", "modified_at", "amount", currency.alias("currency"), "description",
-        "status", "source_system", "entered_by", reason.alias("reject_reason")), quarantine)
+        "posting_date", "modified_at", "amount", "currency", "description",
+        "status", "source_system", "entered_by", "reject_reason"), quarantine)
 
 
 def run_secret(secret: str | None = None) -> str:

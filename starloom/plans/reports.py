@@ -44,21 +44,25 @@ def clean_currency(col: str = "currency"):
     return F.upper(F.trim(F.col(col)))
 
 
-def gl_balance_mart(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Net, debit and credit per posting month, company, classification and currency.
-
-    The mart is published to ``path`` (default: a fresh folder) and read from there.
-    """
-    lines = _mart_lines(spark, base_dir, ledger.materialized_account_dimension(spark, base_dir))
+def balance_mart(lines: DataFrame) -> DataFrame:
+    """Net, debit and credit of classified lines per month, company, class and currency."""
     amount = F.col("amount")
-    mart = lines.groupBy(
+    return lines.groupBy(
         month_start(F.col("posting_date")).alias("posting_month"), "company_code",
         "account_type", "rollup_group", clean_currency().alias("currency"),
     ).agg(exact_sum(amount).alias("net_amount"),
           exact_sum(F.when(amount > 0, amount)).alias("debit_amount"),
           exact_sum(F.when(amount < 0, amount)).alias("credit_amount"),
           F.count(F.lit(1)).alias("line_count"))
-    return publish(mart, path or work_folder(spark, "gl-balance-mart"))
+
+
+def gl_balance_mart(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Net, debit and credit per posting month, company, classification and currency.
+
+    The mart is published to ``path`` (default: a fresh folder) and read from there.
+    """
+    lines = _mart_lines(spark, base_dir, ledger.materialized_account_dimension(spark, base_dir))
+    return publish(balance_mart(lines), path or work_folder(spark, "gl-balance-mart"))
 
 
 def account_reclassification_impact(spark: SparkSession, base_dir: str) -> DataFrame:
