@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.llm.arrow import keep_rows, map_rows
 from starloom.llm.characters import LETTER, character_classes, code_points
@@ -180,8 +181,16 @@ SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("language", pa.st
 
 
 def train_language_model(labelled: DataFrame, label: str = "lang") -> LanguageModel:
-    """Learn from ``text`` and ``label``, at most SAMPLE_ROWS texts of a language."""
-    return LanguageModel(training_sample(labelled, label, SAMPLE_ROWS, SAMPLE_CHARS))
+    """Learn from ``text`` and ``label``, at most SAMPLE_ROWS texts of a language.
+
+    Of a text over SAMPLE_CHARS characters one part is used, which its hash picks.
+    """
+    size = F.length("text")
+    parts = F.greatest(F.ceil(size / SAMPLE_CHARS), F.lit(1))
+    width = F.ceil(size / parts).cast("int")
+    begin = (F.pmod(F.xxhash64("text"), parts) * width + 1).cast("int")
+    taken = labelled.select(label, F.substr("text", begin, width).alias("text"))
+    return LanguageModel(training_sample(taken, label, SAMPLE_ROWS, SAMPLE_CHARS))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

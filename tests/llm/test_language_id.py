@@ -62,3 +62,11 @@ def test_odd_rows(spark, model):
     assert learned.languages == ["aa"]
     nothing = train_language_model(documents.limit(0), "language")
     assert {r.language for r in identify_languages(documents, nothing).collect()} == {"und"}
+
+
+def test_a_language_of_long_texts_is_learned(spark):
+    rng = random.Random(5)
+    rows = [(text(rng, "aa", 40), "aa") for _ in range(20)] + [(text(rng, "cc", 6_000), "cc") for _ in range(20)]
+    learned = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert learned.languages == ["aa", "cc"]
+    assert learned.label(pa.array([text(rng, "cc", 9), text(rng, "aa", 9)]))["language"] == ["cc", "aa"]
