@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _CODES = np.random.default_rng(20250101).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = np.ones(1, np.uint64)
+_factors = np.ones(1, np.uint64)
 
 
 def text_buffer(column) -> tuple[np.ndarray, np.ndarray]:
@@ -73,14 +73,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def powers(count: int) -> np.ndarray:
-    """The first ``count`` powers of the hash factor, kept for later calls."""
-    global _powers
-    if len(_powers) < count:
-        grown = np.full(max(1024, 2 * count), _FACTOR)
-        grown[0] = 1
-        _powers = np.multiply.accumulate(grown)
-    return _powers[:count]
+def place_factors(count: int) -> np.ndarray:
+    """An odd factor for each place in a word, kept for later calls.
+
+    Powers of one number would make some regular words collide.
+    """
+    global _factors
+    if len(_factors) < count:
+        _factors = mix(np.arange(1, 2 * max(512, count) + 1, dtype=np.uint64)) | np.uint64(1)
+    return _factors[:count]
 
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -94,7 +95,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         own = data[starts[0]:ends[-1]]
     else:
         own = data[within + np.repeat(starts, lengths)]
-    terms = _CODES[own] * powers(int(lengths.max()))[within]
+    terms = _CODES[own] * place_factors(int(lengths.max()))[within]
     return mix(np.add.reduceat(terms, first) + lengths.astype(np.uint64))
 
 

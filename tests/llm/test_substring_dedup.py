@@ -35,6 +35,17 @@ def made_up_rows():
     return rows + [(300 + k, rows[5][1]) for k in range(5)] + [(5, None), (6, ""), (4, rows[2][1]), (None, rows[9][1]), (None, rows[9][1]), (900, " \t")]
 
 
+def check_sources(rows, found):
+    texts = {}
+    for doc, text in rows:
+        texts.setdefault(doc, set()).add(tuple(WORD.findall(text or "")))
+    for row in found:
+        for start, end, source, at in row.sources:
+            copies = {own[start:end] for own in texts[row.doc_id]}
+            assert copies & {own[at:at + end - start] for own in texts[source]}
+            assert row.doc_id is None or source < row.doc_id
+
+
 def test_removed_words_equal_brute_force(spark, monkeypatch):
     rows = made_up_rows()
     table = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kept string")
@@ -43,9 +54,31 @@ def test_removed_words_equal_brute_force(spark, monkeypatch):
         got = repeated_spans(table).collect()
         made = [(r.doc_id, r.n_words, sum(r.spans[1::2]) - sum(r.spans[::2]), r.kept) for r in got]
         assert sorted(made, key=str) == brute_force(rows, 13)
+        check_sources(rows, got)
     assert repeated_spans(table.limit(0)).count() == 0
 
 
+def test_paths_end_where_texts_part(spark):
+    shared, tail = [f"w{k}" for k in range(40)], [f"t{k}" for k in range(20)]
+    other = [f"u{k}" for k in range(20)]
+    rows = [(1, " ".join(shared + tail)), (2, " ".join(shared + tail)), (3, " ".join(shared + other)), (4, "  ".join(shared))]
+    found = {r.doc_id: r for r in repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].spans == [] and found[2].spans == [0, 60] and found[3].spans == found[4].spans == [0, 40]
+    assert [tuple(x) for x in found[3].sources] == [(0, 40, 1, 0)]
+    assert [tuple(x) for x in found[2].sources] == [(0, 40, 1, 0), (28, 60, 1, 28)]
+
+
+def thue_morse(swap):
+    """A long regular word, made up to provoke equal hashes."""
+    return "".join("ab"[(bin(k).count("1") + swap) % 2] for k in range(2048))
+
+
+def test_regular_words_are_told_apart(spark):
+    start = " ".join(f"w{k}" for k in range(12))
+    rows = [(1, f"{start} {thue_morse(0)}"), (2, f"{start} {thue_morse(1)}")]
+    assert all(r.spans == [] for r in repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+
+
 def test_packed_hashes_return():
     keys = np.sort(np.random.default_rng(0).integers(0, 2**63, 99).astype(np.uint64) * np.uint64(2))
     assert (unpack(pack(keys)) == keys).all() and len(unpack(pack(keys[:0]))) == 0
