@@ -13,11 +13,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.llm.arrow import keep_rows, map_rows
 from starloom.llm.characters import LETTER, character_classes, code_points
-from starloom.llm.sampling import training_sample
+from starloom.llm.sampling import one_part, training_sample
 from starloom.llm.textbytes import mix, row_slices, text_buffer
 
 UNDETERMINED = "und"
@@ -185,11 +184,7 @@ def train_language_model(labelled: DataFrame, label: str = "lang") -> LanguageMo
 
     Of a text over SAMPLE_CHARS characters one part is used, which its hash picks.
     """
-    size = F.length("text")
-    parts = F.greatest(F.ceil(size / SAMPLE_CHARS), F.lit(1))
-    width = F.ceil(size / parts).cast("int")
-    begin = (F.pmod(F.xxhash64("text"), parts) * width + 1).cast("int")
-    taken = labelled.select(label, F.substr("text", begin, width).alias("text"))
+    taken = labelled.select(label, one_part("text", SAMPLE_CHARS).alias("text"))
     return LanguageModel(training_sample(taken, label, SAMPLE_ROWS, SAMPLE_CHARS))
 
 

@@ -10,6 +10,8 @@ the patterns' finds and adds spans that have the same traits but another form.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow import change_text, map_rows, strings
-from starloom.llm.sampling import draw
+from starloom.llm.sampling import draw, one_part
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS, SAMPLE_CHARS, SAMPLE_STRETCHES = 400, 10_000, 600
 #: Longest span, in atoms (a run of letters and digits, or one other character) and in characters.
 MAX_ATOMS = 16
 MAX_CHARS = 100
+#: Atoms whose candidates are scored at once.
+SCORED_ATOMS = 1024
 #: Log-odds against plain text that an added span needs.
 LEAST_SCORE = 3.0
 PASSES, RATE = 12, 0.2
@@ -100,22 +104,31 @@ def span_features(span: str, before: str, after: str) -> list[float]:
 
 
 class Candidates:
-    """The atoms of a stretch and its candidate spans with their features."""
-
-    def __init__(self, text: str, start: int, end: int):
-        self.cuts = [start, *(m.end() for m in ATOM.finditer(text, start, end))]
-        self.places, features = [], []
-        for a in range(len(self.cuts) - 1):
-            for b in range(a + 1, min(a + MAX_ATOMS, len(self.cuts) - 1) + 1):
-                if self.cuts[b] - self.cuts[a] > MAX_CHARS:
+    """The candidate spans that start at atoms [first, last), with their features.
+
+    ``cuts`` holds the places between the atoms of a stretch.
+    """
+
+    def __init__(self, text: str, cuts: array, first: int, last: int):
+        self.cuts, self.places, features = cuts, [], []
+        for a in range(first, last):
+            for b in range(a + 1, min(a + MAX_ATOMS, len(cuts) - 1) + 1):
+                if cuts[b] - cuts[a] > MAX_CHARS:
                     break
-                span = text[self.cuts[a]:self.cuts[b]]
+                span = text[cuts[a]:cuts[b]]
                 if len(span) > 5 and ("@" in span or len(DIGITS.findall(span)) > 3):
                     self.places.append((a, b))
-                    features.append(span_features(span, text[max(0, self.cuts[a] - 1):self.cuts[a]], text[self.cuts[b]:self.cuts[b] + 1]))
+                    features.append(span_features(span, text[max(0, cuts[a] - 1):cuts[a]], text[cuts[b]:cuts[b] + 1]))
         self.features = np.array(features, float)
 
 
+def atom_cuts(text: str, start: int, end: int) -> array:
+    """The places between the atoms of text[start:end], both ends included."""
+    cuts = array("q", [start])
+    cuts.extend(m.end() for m in ATOM.finditer(text, start, end))
+    return cuts
+
+
 class SpanField:
     """A semi-Markov conditional random field over candidate spans.
 
@@ -128,7 +141,8 @@ class SpanField:
         for text in texts:
             spans = {(start, end): KINDS.index(kind) for start, kind, end in reversed(pattern_spans(text))}
             for start, end in stretches(text):
-                own = Candidates(text, start, end)
+                cuts = atom_cuts(text, start, end)
+                own = Candidates(text, cuts, 0, len(cuts) - 1)
                 truth = [(k, spans[self_cut]) for k, (a, b) in enumerate(own.places) if (self_cut := (own.cuts[a], own.cuts[b])) in spans]
                 if own.places:
                     cases.append((own, truth))
@@ -167,31 +181,40 @@ class SpanField:
 
     def spans(self, text: str) -> list[tuple[int, str, int]]:
         """The best spans of a text: boundaries and kinds chosen together."""
-        out = []
-        for start, end in stretches(text) if self.weights is not None else ():
-            own = Candidates(text, start, end)
-            if not own.places:
-                continue
-            scores = own.features @ self.weights - LEAST_SCORE
-            kinds, tops = scores.argmax(1).tolist(), scores.max(1).tolist()
-            best, chosen, k = [0.0] * len(own.cuts), [-1] * len(own.cuts), 0
-            by_end = sorted(range(len(own.places)), key=lambda k: own.places[k][1])
-            for b in range(1, len(own.cuts)):
-                best[b] = best[b - 1]
-                while k < len(by_end) and own.places[by_end[k]][1] == b:
-                    value = best[own.places[by_end[k]][0]] + tops[by_end[k]]
-                    if value > best[b]:
-                        best[b], chosen[b] = value, by_end[k]
-                    k += 1
-            b = len(own.cuts) - 1
-            while b > 0:
-                if chosen[b] < 0:
-                    b -= 1
-                else:
-                    a = own.places[chosen[b]][0]
-                    out.append((own.cuts[a], KINDS[kinds[chosen[b]]], own.cuts[b]))
-                    b = a
-        return out
+        return [span for start, end in stretches(text) for span in self._best(text, atom_cuts(text, start, end))] if self.weights is not None else []
+
+    def _best(self, text: str, cuts: array) -> list[tuple[int, str, int]]:
+        """The best spans of one stretch: the Viterbi algorithm.
+
+        Candidates exist for a few atoms at a time.  For each cut only the best
+        score and the length and kind of the span that ends there are kept.
+        """
+        size = len(cuts)
+        best, lengths, kinds = array("d", bytes(8 * size)), bytearray(size), bytearray(size)
+        for first in range(0, size - 1, SCORED_ATOMS):
+            last = min(first + SCORED_ATOMS, size - 1)
+            own, at = Candidates(text, cuts, first, last), first
+            if own.places:
+                scores = own.features @ self.weights - LEAST_SCORE
+                for (a, b), kind, top in zip(own.places, scores.argmax(1).tolist(), scores.max(1).tolist()):
+                    self._carry(best, lengths, at, a)
+                    at = a
+                    if best[a] + top > best[b]:
+                        best[b], lengths[b], kinds[b] = best[a] + top, b - a, kind
+            self._carry(best, lengths, at, last)
+        found, b = [], size - 1
+        while b > 0:
+            if lengths[b]:
+                found.append((cuts[b - lengths[b]], KINDS[kinds[b]], cuts[b]))
+            b -= lengths[b] or 1
+        return found
+
+    @staticmethod
+    def _carry(best: array, lengths: bytearray, first: int, last: int) -> None:
+        """Leave atoms plain where no span that ends at them is better."""
+        for b in range(first + 1, last + 1):
+            if best[b] <= best[b - 1]:
+                best[b], lengths[b] = best[b - 1], 0
 
     def find(self, text: str) -> list[tuple[int, str, int, bool]]:
         """Pattern spans, marked true, and those that the field adds beside them."""
@@ -199,15 +222,23 @@ class SpanField:
             return []
         base = pattern_spans(text)
         found = [(*span, True) for span in base]
+        begins, ends, last = [a for a, _, _ in base], [], 0
+        for _, _, end in base:
+            last = max(last, end)
+            ends.append(last)
         for start, kind, end in self.spans(text):
-            if all(end <= a or b <= start for a, _, b in base):
+            before = bisect_left(begins, end)
+            if not before or ends[before - 1] <= start:
                 found.append((start, kind, end, False))
         return sorted(found, key=lambda span: (span[0], KINDS.index(span[1])))
 
 
 def train_span_field(documents: DataFrame) -> SpanField:
-    """Learn span weights from at most SAMPLE_ROWS texts that hold a candidate."""
-    likely = documents.select(F.lit(0).alias("label"), "text").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= SAMPLE_CHARS))
+    """Learn span weights from at most SAMPLE_ROWS texts that hold a candidate.
+
+    Of a text over SAMPLE_CHARS characters one part is used, which its hash picks.
+    """
+    likely = documents.select(F.lit(0).alias("label"), one_part("text", SAMPLE_CHARS).alias("text")).where(F.col("text").rlike("[0-9@]"))
     rows = draw(likely, "label", "text", SAMPLE_ROWS).collect()
     return SpanField([r.text for r in sorted(rows, key=lambda r: r["at"])])
 
@@ -220,7 +251,7 @@ def find_personal_data(documents: DataFrame, field: SpanField) -> DataFrame:
 
     Returns for each row ``doc_id`` and ``spans`` (kind, start, end exclusive in
     characters, and whether a pattern found it), by start and kind.  Null texts
-    have none.
+    have none.  Repeated rows each keep their own result.
     """
     sent = documents.sparkSession.sparkContext.broadcast(field)
 

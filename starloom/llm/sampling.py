@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,13 @@ def draw(rows: DataFrame, label: str, value: str, count: int) -> DataFrame:
     return once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).drop("place")
 
 
+def one_part(text: str, max_chars: int) -> Column:
+    """One of the equal parts of ``max_chars`` characters at most, picked by the text's hash."""
+    parts = F.greatest(F.ceil(F.length(text) / max_chars), F.lit(1))
+    width = F.ceil(F.length(text) / parts).cast("int")
+    return F.substr(text, (F.pmod(F.xxhash64(text), parts) * width + 1).cast("int"), width)
+
+
 def training_sample(labelled: DataFrame, label: str, rows: int, max_chars: int) -> list[tuple[str, object]]:
     """Collect at most ``rows`` different (text, label) pairs of each label.
 

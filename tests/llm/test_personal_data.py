@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 
-from starloom.llm.personal_data import SpanField, find_personal_data, luhn, pattern_spans, redact_documents, train_span_field
+from starloom.llm.personal_data import (LEAST_SCORE, Candidates, SpanField, atom_cuts, find_personal_data, luhn, pattern_spans,
+                                         redact_documents, train_span_field)
 
 # All addresses and numbers here are made up for the test.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -51,3 +53,49 @@ def test_added_spans_and_odd_rows(spark):
     assert [(both[s:e], kind, sure) for s, kind, e, sure in field.find(both)] == [
         ("+1 (555) 010-9999", "phone", False), ("4111111111111111", "card", False)]
     assert SpanField([]).find("10.0.0.1 and 5") == [(0, "ip", 8, True)]
+
+
+def best_total(field, text):
+    """The highest score over all ways to choose disjoint candidates of a short text."""
+    cuts = atom_cuts(text, 0, len(text))
+    own = Candidates(text, cuts, 0, len(cuts) - 1)
+    tops = (own.features @ field.weights - LEAST_SCORE).max(1).tolist() if own.places else []
+    spans = [(a, b, top) for (a, b), top in zip(own.places, tops) if top > 0]
+
+    def best(begin):
+        return max([0.0, *(top + best(b) for a, b, top in spans if a >= begin)])
+
+    return best(0), {(cuts[a], cuts[b]): top for a, b, top in spans}
+
+
+def test_boundaries_equal_an_exhaustive_search(monkeypatch):
+    rng = random.Random(3)
+    field = SpanField([made_up_text(rng) for _ in range(40)])
+    pieces = ["10.0.0.7", "+1", "(555)", "010-9999", "4111111111111111", "12", "a1@b.example", "7,5", "@"]
+    for size in (1024, 3):
+        monkeypatch.setattr("starloom.llm.personal_data.SCORED_ATOMS", size)
+        for _ in range(60):
+            text = " ".join(rng.choice(pieces) for _ in range(3))
+            total, scores = best_total(field, text)
+            chosen = sorted(field.spans(text))
+            assert all(a[2] <= b[0] for a, b in zip(chosen, chosen[1:]))
+            assert abs(sum(scores[start, end] for start, _, end in chosen) - total) < 1e-9
+
+
+def test_long_number_tables_take_little_memory():
+    rng = random.Random(4)
+    field = SpanField([made_up_text(rng) for _ in range(20)])
+    numbers = " ".join(str(rng.randint(0, 99_999)) for _ in range(5000))
+    tracemalloc.start()
+    field.spans(numbers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25e6
+
+
+def test_long_texts_train_the_field(spark):
+    rng = random.Random(5)
+    long = [("".join(made_up_text(rng) + " word " for _ in range(20)),) for _ in range(20)]
+    assert min(len(text) for text, in long) > 10_000
+    field = train_span_field(spark.createDataFrame(long, "text string"))
+    assert ("phone", False) in {(kind, sure) for _, kind, _, sure in field.find("call +1 (555) 010-9999 4111111111111111 today")}
