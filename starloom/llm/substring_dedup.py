@@ -28,7 +28,7 @@ LAST = np.iinfo(np.int64).max
 NOT_SPACE = ~byte_class(b" \t\n\x0b\x0c\r")
 #: Stand for the word before a text's first one and after its last one.
 BEGIN, END = np.uint64(1), np.uint64(2)
-PLACES = np.dtype([("source", np.int64), ("place", np.int64), ("check", np.uint64)])
+PLACES = np.dtype([("source", np.int64), ("place", np.uint32), ("check", np.uint64)])
 
 
 class Words:
@@ -98,6 +98,12 @@ class WordGraph(Words):
         return hash_windows(self.words, self.edge - 1)[places], mix(mix(before) + np.where(inside, around[after], END)) | np.uint64(1)
 
 
+def as_runs(places: np.ndarray) -> np.ndarray:
+    """The start and length of each run of consecutive places, alternating."""
+    starts = np.flatnonzero(np.append(True, np.diff(places) != 1))
+    return np.stack([places[starts], np.diff(np.append(starts, len(places)))], 1).ravel()
+
+
 def note(block: int, data: np.ndarray) -> tuple:
     """A message that a block sends to itself, for its next step."""
     return block, -1 - block, None, data.tobytes()
@@ -167,7 +173,7 @@ def repeated_spans(documents: DataFrame, edge: int = EDGE) -> DataFrame:
         raise ValueError("edge must be 2 words at least")
     blocks = Blocks.of(documents)
     buckets = blocks.buckets
-    path = np.dtype([("first", np.int64), ("last", np.int64), ("key", np.uint64), ("source", np.int64), ("place", np.int64)])
+    path = np.dtype([("first", np.uint32), ("last", np.uint32), ("key", np.uint64), ("source", np.int64), ("place", np.uint32)])
 
     def ask_names(table, _):
         names, block = np.unique(WordGraph(table, edge).names), table.column("block")[0].as_py()
@@ -186,13 +192,13 @@ def repeated_spans(documents: DataFrame, edge: int = EDGE) -> DataFrame:
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
         same = np.minimum.reduceat(around, first) == np.maximum.reduceat(around, first)
         nodes, around = hashes[first], np.where(same, around[first], np.uint64(0))
-        return [(block, bucket, pack(nodes[own]), around[own].tobytes()) for bucket, own in split(nodes, buckets)] + [note(block, edges.astype(np.uint32))]
+        return [(block, bucket, pack(nodes[own]), around[own].tobytes()) for bucket, own in split(nodes, buckets)] + [note(block, as_runs(edges))]
 
     def ask_paths(table, told):
-        told, edges = read_notes(told, np.uint32)
-        if not len(edges):
+        told, runs = read_notes(told, np.int64)
+        if not len(runs):
             return []
-        graph, block, edges = WordGraph(table, edge), table.column("block")[0].as_py(), edges.astype(np.int64)
+        graph, block, edges = WordGraph(table, edge), table.column("block")[0].as_py(), gather_ranges(runs[::2], runs[1::2])
         new = np.append(True, np.diff(edges) != 1) | contains(keys_of(told), graph.nodes(edges)[0])
         first = np.flatnonzero(new)
         paths = np.zeros(len(first), path)
@@ -237,7 +243,7 @@ def repeated_spans(documents: DataFrame, edge: int = EDGE) -> DataFrame:
             kept.append(b" ".join([data[a:b] for a, b in zip(text.starts[stay].tolist(), text.ends[stay].tolist())]))
             begin = end
         before = (np.cumsum(text.counts) - text.counts)[rows]
-        sources = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (paths["first"] - before, paths["last"] - before, paths["source"], paths["place"])],
+        sources = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (paths["first"] - before, paths["last"] - before, paths["source"], paths["place"].astype(np.int64))],
                                              ["start", "end", "source_id", "source_start"])
         return pa.table({"doc_id": table.column("doc_id"), "n_words": pa.array(text.counts, pa.int64()), "spans": pa.array(spans, pa.list_(pa.int64())),
                          "kept": pa.array(kept, pa.binary()).cast(pa.string()), "sources": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), sources)})
