@@ -52,6 +52,15 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def many_rows(side: DataFrame) -> DataFrame:
+    """One side of a join that grows with the data: dealt evenly, and never broadcast.
+
+    Spark judges by estimates and by packed sizes what it may broadcast, and then
+    holds the unpacked rows in the memory of the driver.
+    """
+    return side.hint("rebalance").hint("merge")
+
+
 def map_buckets(rows: DataFrame, schema: str, work: Callable[[pa.Table, bool], pa.RecordBatch], part_rows: int = PART_ROWS) -> DataFrame:
     """Compare the rows of each ``bucket`` with one another.
 
@@ -62,7 +71,7 @@ def map_buckets(rows: DataFrame, schema: str, work: Callable[[pa.Table, bool], p
     """
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     sizes = sizes.select("bucket", F.ceil(F.col("size") / part_rows).alias("parts"))
-    placed = rows.join(sizes.hint("rebalance"), "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    placed = rows.join(many_rows(sizes), "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     paired = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other"), "second": F.col("part") > F.col("other")})
 
@@ -108,9 +117,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, before = cut_lineage(edges.distinct()), None
     while True:
         both = edges.union(edges.select(*pair("near", "node")))
-        lowest = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("low")).hint("rebalance")
+        lowest = many_rows(both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("low")))
         large = both.join(lowest, "node").where("near > node").select(*pair("near", "low")).distinct()
-        lowest = large.groupBy("node").agg(F.min("near").alias("low")).hint("rebalance")
+        lowest = many_rows(large.groupBy("node").agg(F.min("near").alias("low")))
         tied = large.join(lowest, "node").where("near != low").select(*pair("near", "low"))
         edges = cut_lineage(tied.union(lowest.select(*pair("node", "low"))).distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()

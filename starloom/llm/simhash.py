@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow import map_rows, strings
-from starloom.llm.links import connected_components, link_within_buckets
+from starloom.llm.links import connected_components, link_within_buckets, many_rows
 from starloom.session import cut_lineage
 
 SHINGLE, RADIUS, SEED = 4, 4, 42
@@ -71,7 +71,7 @@ def _grouped(documents: DataFrame, shingle: int, radius: int) -> DataFrame:
         "id", F.xxhash64("at.k", "at.kept").alias("bucket"))
     links = link_within_buckets(tables, lambda ones, others: np.bitwise_count((ones[:, None] ^ others).view(np.uint64)) <= radius)
     labels = connected_components(links)
-    return prints.join(labels, prints["fingerprint"] == labels["node"], "left").select(
+    return prints.join(many_rows(labels), prints["fingerprint"] == labels["node"], "left").select(
         "doc_id", "text_hash", "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
 
 
@@ -85,7 +85,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int =
     """
     grouped = _grouped(documents, shingle, radius)
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(smallest.hint("rebalance"), "group").select("doc_id", "fingerprint", "component_id")
+    return grouped.join(many_rows(smallest), "group").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:

@@ -90,3 +90,10 @@ def test_components_of_chains_and_stars(spark):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "src long, dst long")).collect()}
     assert all(got.get(node, node) == label for node, label in want.items())
     assert np.all([v < k for k, v in got.items()])
+
+
+def test_joins_that_grow_with_the_documents_are_not_broadcast(spark):
+    table = spark.createDataFrame([(k, f"{k % 3} some words of a made-up text") for k in range(9)], "doc_id long, text string")
+    for made in (near_duplicates(table),):
+        plan = made._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
