@@ -100,7 +100,7 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = SHINGLE, radius:
 
     def chosen(own: DataFrame) -> DataFrame:
         same = documents["doc_id"].eqNullSafe(own["doc_id"]) & (F.xxhash64(documents["text"]) == own["text_hash"])
-        return documents.join(own.hint("rebalance"), same, "left_semi")
+        return documents.join(many_rows(own), same, "left_semi")
 
     single, repeated = kept.where("copies = 1"), kept.where("copies > 1")
     if repeated.isEmpty():

@@ -94,6 +94,6 @@ def test_components_of_chains_and_stars(spark):
 
 def test_joins_that_grow_with_the_documents_are_not_broadcast(spark):
     table = spark.createDataFrame([(k, f"{k % 3} some words of a made-up text") for k in range(9)], "doc_id long, text string")
-    for made in (near_duplicates(table),):
+    for made in (near_duplicates(table), keep_one_of_each_group(table)):
         plan = made._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
