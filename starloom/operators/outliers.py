@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import versioned_left_join
-from starloom.session import cut_lineage
+from starloom.session import cut_lineage, store_rows
 
 # Deviations from the median, and times rarer than typical, that make a row unusual.
 AMOUNT_LIMIT = 6.0
@@ -77,7 +77,8 @@ def unusual_rows(rows: DataFrame, group: str, amount: str, features: Sequence[st
     amount or value scores 0; missing groups form a group of their own.
     """
     keys = {f"_{c}": F.coalesce(F.col(c).cast("string"), F.lit(NO_VALUE)) for c in (group, *features)}
-    keyed = rows.withColumns(keys | {"_size": F.log1p(F.abs(F.col(amount).cast("double")))})
+    # Both statistics and the result read these rows.
+    keyed = store_rows(rows.withColumns(keys | {"_size": F.log1p(F.abs(F.col(amount).cast("double")))}))
     own, values = f"_{group}", [f"_{f}" for f in features]
     scored = _attach(keyed, amount_norms(keyed, own, "_size"), [own])
     scored = _attach(scored, value_rarity(keyed, own, values), [own, *values])
