@@ -15,7 +15,7 @@ from starloom.operators.dedupe import distinct_records
 from starloom.operators.prepare import conform_table, first_reason, parse_amount_text
 from starloom.operators.serve import publish
 from starloom.plans.ledger import ACCOUNT_TYPE1, ACCOUNT_TYPE2
-from starloom.session import work_folder
+from starloom.session import store_rows, work_folder
 from starloom.sources.tables import read_table
 
 # Declared staging schema of journal lines.
@@ -56,7 +56,11 @@ def conform_journal_lines(spark: SparkSession, base_dir: str, path: str | None =
 
 
 def _quarantined(rows: DataFrame, path: str | None) -> DataFrame:
-    """Write the rejected rows with their reason to ``path``; returns all rows."""
+    """Write the rejected rows with their reason to ``path``; returns all rows.
+
+    The checked rows are stored, so that they are made once for both.
+    """
+    rows = store_rows(rows)
     publish(rows.where(F.col("reject_reason").isNotNull()),
             path or work_folder(rows.sparkSession, "quarantine"))
     return rows
