@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.hashing import change_hash, hash_prefix_value
+from starloom.functions.hashing import change_digest, hash_prefix_value
 
 
 def row_hashes(df: DataFrame, key: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    return df.select(*key, change_hash(cols, df.schema).alias("_h"))
+    """The key and the first 128 bits of each row's hash; digests can't be compressed."""
+    return df.select(*key, F.substring(change_digest(cols, df.schema), 1, 16).alias("_h"))
 
 
 def reconcile(left: DataFrame, right: DataFrame, key: Sequence[str],
@@ -39,7 +40,7 @@ def reconcile(left: DataFrame, right: DataFrame, key: Sequence[str],
     r_present = F.col("_rh").isNotNull()
 
     def fingerprint(h: str):
-        return F.coalesce(F.sum(hash_prefix_value(F.col(h))), F.lit(0)).cast("decimal(38,0)")
+        return F.coalesce(F.sum(hash_prefix_value(F.hex(h))), F.lit(0)).cast("decimal(38,0)")
 
     summary = joined.agg(
         F.count_if(l_present).alias("left_rows"),
