@@ -29,8 +29,9 @@ class LatestPerKeyWriter:
         if epoch_id in self.table.published_batches():
             return
         current = self.table.current()
-        incoming = latest_per_key(batch.select(*self.columns), self.key, self.order, self.columns)
-        merged = latest_per_key(current.unionByName(incoming), self.key, self.order, self.columns)
+        merged = latest_per_key(current.unionByName(batch.select(*self.columns)), self.key, self.order, self.columns)
+        # Which rows change shows in their keys and order values alone.
+        incoming = latest_per_key(batch, self.key, self.order, [*self.key, *self.order])
         cur = current.select(*self.key, F.struct(*self.order).alias("_cur"))
         changes = incoming.join(cur, self.key, "left").where(
             F.col("_cur").isNull() | (F.struct(*self.order) > F.col("_cur"))).select(
