@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.lookup import versioned_left_join
 from starloom.operators.serve import publish
 from starloom.plans import ledger
-from starloom.session import cut_lineage, work_folder
+from starloom.session import cut_lineage, store_rows, work_folder
 from starloom.spec import EFFECTIVE_START, UNKNOWN_KEY
 
 
@@ -41,5 +41,5 @@ def repair_late_account_keys(spark: SparkSession, base_dir: str, path: str | Non
     The repaired fact is written to ``path`` (default: a fresh folder).
     """
     accounts = ledger.materialized_account_dimension(spark, base_dir)
-    fact = cut_lineage(ledger.journal_fact_load(spark, base_dir, accounts).table)
+    fact = store_rows(ledger.journal_fact_load(spark, base_dir, accounts).table)
     return repair_fact(fact, accounts, path or work_folder(spark, "repaired-fact"))
