@@ -23,7 +23,7 @@ from starloom.operators.lookup import lookup_key
 from starloom.operators.publish import Prepared, PublishedTable
 from starloom.operators.runlog import RunLog
 from starloom.plans import checks, ledger
-from starloom.session import cut_lineage
+from starloom.session import cut_lineage, store_rows
 from starloom.sources.tables import read_table
 
 
@@ -44,10 +44,10 @@ class BatchLoader:
     # subclasses provide: self.table (PublishedTable), self.batches, _merge(k)
 
     def _set_batches(self, source: DataFrame, batches: DataFrame) -> None:
-        """Resolve repeats once and keep the prepared rows in the shared
-        checkpoint folder, so each batch step reads them without recomputing."""
+        """Resolve repeats once and keep the prepared rows in a shared
+        folder, so each batch step reads them without recomputing."""
         self.source = source
-        self.batches = cut_lineage(batches)
+        self.batches = store_rows(batches)
 
     def batch_times(self) -> dict[int, object]:
         """Number and extract time of every delivered batch, also of one whose
