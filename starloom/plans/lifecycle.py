@@ -25,7 +25,7 @@ BASE_BATCH = -1
 
 def line_states(lines: DataFrame) -> DataFrame:
     """One state per line and batch; of several rows the largest ``record_id`` wins."""
-    return latest_per_key(lines, ["batch_no", *KEY], ["record_id"], ["batch_no", *KEY, *CARRIED, "modified_at"])
+    return latest_per_key(lines, [*KEY, "batch_no"], ["record_id"], ["batch_no", *KEY, *CARRIED, "modified_at"], dealt_by=KEY)
 
 
 def accumulate(snapshot: DataFrame, states: DataFrame) -> DataFrame:
