@@ -15,8 +15,12 @@ def land_raw(rows: DataFrame, raw_root: str) -> None:
     partitions being landed, so landing a file again replaces its earlier
     landing and counts never double, while other files stay.  The source
     file name also stays on every row as an ordinary column.
+
+    The writer sorts what a task holds.  Rebalancing gives each task rows of few
+    files, and no more of a large file than fits one task well.
     """
     (rows.withColumn(LANDED_FILE, F.col("source_file"))
+     .hint("rebalance", "batch_no", LANDED_FILE)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_no", LANDED_FILE)
@@ -31,10 +35,12 @@ def read_raw(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def landing_report(raw: DataFrame, table: str) -> DataFrame:
     """Rows landed per file with their record-id range."""
-    return raw.groupBy("source_file").agg(
+    records = raw.select("source_file", "record_id", "batch_no").repartition("source_file", "record_id") \
+        .groupBy("source_file", "record_id").agg(F.min("batch_no").alias("batch_no"), F.count(F.lit(1)).alias("rows"))
+    return records.groupBy("source_file").agg(
         F.min("batch_no").alias("batch_no"),
-        F.count(F.lit(1)).alias("rows_landed"),
-        F.count_distinct("record_id").alias("distinct_records"),
+        F.sum("rows").alias("rows_landed"),
+        F.count("record_id").alias("distinct_records"),
         F.min("record_id").alias("first_record_id"),
         F.max("record_id").alias("last_record_id"),
     ).select(F.lit(table).alias("source_table"), "source_file", "batch_no", "rows_landed",

@@ -15,6 +15,7 @@ JOBS = {
     "journal_change_feed": ledger.journal_change_feed,
     "load_action_counts": ledger.load_action_counts,
     "stage_journal_lines": ledger.stage_journal_lines,
+    "landing_report": lambda spark, folder: landing_report(read_table(spark, folder, "journal_lines"), "journal_lines"),
 }
 
 
