@@ -16,6 +16,7 @@ JOBS = {
     "load_action_counts": ledger.load_action_counts,
     "stage_journal_lines": ledger.stage_journal_lines,
     "landing_report": lambda spark, folder: landing_report(read_table(spark, folder, "journal_lines"), "journal_lines"),
+    "posted_journal_lines": lambda spark, folder: ledger.posted_journal_lines(spark, folder, ["journal_id", "line_no", "description"]),
 }
 
 
