@@ -25,7 +25,7 @@ def steps_before_shuffle(df):
     """For each scan of journal lines, the steps before the first shuffle of its rows."""
     lines = plan_text(df, "simple").splitlines()
     for at, line in enumerate(lines):
-        if "FileScan" in line and "record_id#" in line:
+        if "FileScan" in line and "record_id#" in line and "account_name#" not in line:
             above = lines[:at][::-1]
             shuffled = next(n for n, step in enumerate(above) if "Exchange" in step)
             yield " ".join(above[:shuffled])
