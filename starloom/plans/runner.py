@@ -44,11 +44,16 @@ class BatchLoader:
     # subclasses provide: self.table (PublishedTable), self.batches, _merge(k)
 
     def _set_batches(self, source: DataFrame, batches: DataFrame) -> None:
-        """Resolve repeats once and keep the prepared rows in a shared
-        folder, so each batch step reads them without recomputing."""
+        """Keep the prepared rows in a shared folder, so each step reads them
+        without recomputing."""
         self.source = source
         self.batches = store_rows(batches)
 
+    def _follow_batches(self, source: DataFrame, batches: DataFrame) -> None:
+        """Prepare rows only as they are merged.  For large tables whose merge reads
+        them once: rows that are already dealt by key aren't sent again."""
+        self.source, self.batches = source, batches
+
     def batch_times(self) -> dict[int, object]:
         """Number and extract time of every delivered batch, also of one whose
         rows are all rejected: one small row per batch to the driver."""
@@ -168,7 +173,7 @@ class JournalFactLoader(BatchLoader):
                  lines: DataFrame | None = None):
         super().__init__(spark, root, log_root)
         lines = read_table(spark, base_dir, "journal_lines") if lines is None else lines
-        self._set_batches(lines, ledger.prepare_journal_batches(lines))
+        self._follow_batches(lines, ledger.prepare_journal_batches(lines))
         self.dimension = dimension
         schema = ledger.journal_fact_schema(spark)
         self.table = PublishedTable(spark, f"{self.root}/{self.target}", schema)

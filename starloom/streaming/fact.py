@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.fact import fact_history
 from starloom.operators.scd import LoadResult
 from starloom.plans.runner import AccountDimensionLoader, JournalFactLoader
-from starloom.session import cut_lineage
+from starloom.session import cut_lineage, store_rows
 from starloom.sources.tables import read_if_written
 
 
@@ -40,7 +40,7 @@ class LandedFactLoader(JournalFactLoader):
         chosen = F.col("batch_no").isin(*batches)
         late = cut_lineage(self.fresh.where(chosen & (F.col("batch_no") <= last))
                            .groupBy(*key).agg(F.max("batch_no").alias("batch_no")))
-        passed = self.batches.where(F.col("batch_no") <= last).join(late, key, "left_semi")
+        passed = store_rows(self.batches.where(F.col("batch_no") <= last).join(late, key, "left_semi"))
         replayed = fact_history(passed, self.spec).table.drop(self.spec.surrogate_key)
         known = cut_lineage(fact.select(*key, self.spec.surrogate_key).join(replayed, key))
         base = fact.join(late, key, "left_anti").unionByName(known)
