@@ -12,7 +12,7 @@ batch left off and never applies a batch twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators import scd
@@ -222,7 +222,7 @@ class StagingLoader(BatchLoader):
         keyed = rows
         for c in key:
             keyed = keyed.where(F.col(c).isNotNull())
-        self._set_batches(rows, latest_per_key(keyed, ["batch_no", *key], ["record_id"], columns))
+        self._follow_batches(rows, latest_per_key(keyed, [*key, "batch_no"], ["record_id"], columns, dealt_by=key))
         self.table = PublishedTable(spark, f"{self.root}/{name}",
                                     self.batches.select(*columns).schema)
 
@@ -241,17 +241,15 @@ class StagingLoader(BatchLoader):
         return self.spark.read.parquet(*[f"{r['snapshot']}_rejected" for r in snapshots])
 
     def _merge(self, batches: list[int]):
-        current = self.table.current()
         rows = self.batches.where(F.col("batch_no").isin(*batches)).select(*self.columns)
-        merged = latest_per_key(current.unionByName(rows), self.key, ["batch_no", "record_id"],
-                                self.columns)
-        staged = current.select(*self.key).withColumn("_staged", F.lit(True))
-        firsts = rows.groupBy(*self.key).agg(F.min("batch_no").alias("_first"))
-        changes = rows.select("batch_no", *self.key).join(firsts, self.key, "inner") \
-            .join(staged, self.key, "left").select(
-                "batch_no", *self.key,
-                F.when(F.col("_staged").isNull() & (F.col("batch_no") == F.col("_first")),
-                       F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("action_type"))
+        first = F.col("batch_no") == F.min("batch_no").over(Window.partitionBy(*self.key))
+        known, arrived = rows, rows.select(*self.key, "batch_no", first.alias("_first"))
+        if self.published():
+            known = self.table.current().unionByName(rows)
+            staged = self.table.current().select(*self.key, F.lit(True).alias("_staged"))
+            arrived = arrived.join(staged, self.key, "left").withColumn("_first", F.col("_first") & F.col("_staged").isNull())
+        merged = latest_per_key(known, self.key, ["batch_no", "record_id"], self.columns)
+        changes = arrived.select("batch_no", *self.key, F.when(F.col("_first"), F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("action_type"))
         return merged, changes
 
     def _check(self, table: DataFrame) -> None:
