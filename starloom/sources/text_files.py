@@ -53,6 +53,7 @@ def land_text_files(spark: SparkSession, folders: dict[str, str], schema: T.Stru
     """
     for file_format, folder in folders.items():
         rows = read_deliveries(spark, folder, file_format, schema)
-        rows.withColumn("landed_file", F.col("source_file")).write.mode("overwrite").option(
+        # The writer sorts what a task holds, so no task should hold much more than others.
+        rows.withColumn("landed_file", F.col("source_file")).hint("rebalance", "landed_file", "delivery").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("landed_file", "delivery").parquet(raw_root)
     return spark.read.parquet(raw_root).drop("landed_file", "delivery")
