@@ -30,8 +30,11 @@ def reconcile(left: DataFrame, right: DataFrame, key: Sequence[str],
     of the full outer join stands for at most one row of each side and one
     aggregation over it yields counts, fingerprints and key differences.
     """
-    lh = row_hashes(left, key, cols)
-    rh = row_hashes(right, key, cols)
+    return compare_hashes(row_hashes(left, key, cols), row_hashes(right, key, cols), key)
+
+
+def compare_hashes(lh: DataFrame, rh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``reconcile`` for tables that ``row_hashes`` has already reduced."""
     lj = lh.select(*[F.col(k).alias(f"l_{k}") for k in key], F.col("_h").alias("_lh"))
     rj = rh.select(*[F.col(k).alias(f"r_{k}") for k in key], F.col("_h").alias("_rh"))
     cond = [F.col(f"l_{k}").eqNullSafe(F.col(f"r_{k}")) for k in key]

@@ -44,12 +44,15 @@ def clean_currency(col: str = "currency"):
     return F.upper(F.trim(F.col(col)))
 
 
-def balance_mart(lines: DataFrame) -> DataFrame:
-    """Net, debit and credit of classified lines per month, company, class and currency."""
+def balance_mart(lines: DataFrame, *also: str) -> DataFrame:
+    """Net, debit and credit of classified lines per month, company, class and currency.
+
+    ``also`` names further columns to group by.
+    """
     amount = F.col("amount")
     return lines.groupBy(
         month_start(F.col("posting_date")).alias("posting_month"), "company_code",
-        "account_type", "rollup_group", clean_currency().alias("currency"),
+        "account_type", "rollup_group", clean_currency().alias("currency"), *also,
     ).agg(exact_sum(amount).alias("net_amount"),
           exact_sum(F.when(amount > 0, amount)).alias("debit_amount"),
           exact_sum(F.when(amount < 0, amount)).alias("credit_amount"),

@@ -2,11 +2,14 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators.checks import CheckFailed
-from starloom.plans.refresh import LedgerRefresh
+from starloom.plans.refresh import LedgerRefresh, as_of_batch, balance_history
+from starloom.plans.reports import balance_mart, classify
 from starloom.sources.tables import read_table
 
 
@@ -56,3 +59,26 @@ def test_a_batch_that_fails_its_check_is_not_committed(spark, tables, tmp_path,
         refresh.run(*tables)
     assert [r.batch_no for r in refresh.committed().collect()] == [1]
     assert spark.read.parquet(f"{tmp_path}/_logs/load_failures").count() == 4
+
+
+def test_balances_of_every_batch_come_from_one_pass_over_the_fact(spark, tmp_path):
+    """Each batch's mart equals the lines of that batch, classified one by one."""
+    day = lambda month, number=1: datetime(2025, month, number)
+    end = datetime(9999, 12, 31)
+    versions = [("a", "asset", day(1), day(3), False, 1, 3), ("a", "income", day(3), day(4), False, 3, 4), ("a", "asset", day(4), end, True, 4, None), ("b", "unknown", day(2), end, True, 2, None)]
+    accounts = spark.createDataFrame([(k, *v[:2], "G", *v[2:]) for k, v in enumerate(versions)], "account_key long, gl_string string, account_type string, rollup_group string, "
+                                     "effective_start_datetime timestamp_ntz, effective_end_datetime timestamp_ntz, is_current boolean, batch_no int, until_batch int")
+    spans = [(1, None), (1, 3), (2, None), (2, 4), (4, None)]
+    dates = [date(2024, 12, 31), date(2025, 1, 1), date(2025, 2, 28), date(2025, 3, 1), date(2025, 4, 1), date(2025, 5, 9)]
+    lines = [(gl, posted, "1000", "USD", Decimal((k * k + 1) * (-1) ** k), *span) for k, (gl, posted, span) in enumerate(product("abc", dates, spans))]
+    fact = spark.createDataFrame(lines, "gl_string string, posting_date date, company_code string, currency string, amount decimal(18,2), batch_no int, until_batch int")
+    balances = balance_history(accounts, fact).cache()
+    refresh = LedgerRefresh(spark, str(tmp_path))
+    for batch in range(1, 5):
+        known = accounts.where(F.col("batch_no") <= batch).withColumn(
+            "effective_end_datetime", F.when(F.col("until_batch") <= batch, F.col("effective_end_datetime")).otherwise(F.lit(end)))
+        plain = balance_mart(classify(as_of_batch(fact, batch), known, F.col("posting_date").cast("timestamp_ntz")))
+        found, net = refresh.publish_mart(batch, balances)
+        mart = spark.read.parquet(f"{tmp_path}/gl_balance_mart/batch={batch}").select(*plain.columns)
+        assert sorted(map(str, mart.collect())) == sorted(map(str, plain.collect()))
+        assert found == as_of_batch(fact, batch).count()
