@@ -4,7 +4,9 @@ A task that sorts its whole part of the source first needs memory in step with t
 """
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.operators import dedupe
 from starloom.plans import checks, ingest, ledger
 from starloom.sources.landing import landing_report
 from starloom.sources.tables import read_table
@@ -35,3 +37,11 @@ def steps_before_shuffle(df):
 def test_lines_are_dealt_before_they_are_sorted(spark, sf0001, job):
     steps = list(steps_before_shuffle(JOBS[job](spark, sf0001)))
     assert steps and not [step for step in steps if "Sort" in step or "Aggregate" in step]
+
+
+def test_tasks_get_no_more_rows_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 100)
+    rows = spark.range(5000).select("id", F.lit(1).alias("batch_no"))
+    kept = dedupe.latest_per_key(rows, ["id"], ["batch_no"], dealt_by=["id"])
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 200
