@@ -45,3 +45,10 @@ def test_tasks_get_no_more_rows_in_a_larger_table(spark, monkeypatch):
     kept = dedupe.latest_per_key(rows, ["id"], ["batch_no"], dealt_by=["id"])
     sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 5000 and max(sizes) < 200
+
+
+def test_lines_with_a_known_account_are_not_sent_to_find_repeats(spark, sf0001):
+    """Only lines that fail the check are dealt by their record."""
+    lines = plan_text(checks.check_journal_account_fk(spark, sf0001), "simple").splitlines()
+    dealt = next(at for at, line in enumerate(lines) if "hashpartitioning(record_id" in line)
+    assert any("LeftSemi" in line for line in lines[dealt:])
