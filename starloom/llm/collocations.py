@@ -1,14 +1,14 @@
 """Phrases whose words occur together more often than apart.
 
-Only the longest windows are counted: each word with the four that follow it, as
-columns, padded where a piece of text ends.  A rollup over these columns sums the
-windows that share their first words, so it yields the count of every shorter
-phrase too, and of all words.
-
-A phrase can only be frequent if all phrases inside it are.  So windows end before
-they take in a rare word, pair or triple.  Which of these may be frequent is told
-by a bit map of a fixed size, whatever the size of the corpus.  It may let rare
-ones pass, never the reverse, so the counts that matter are exact.
+Phrases are counted by a 64-bit hash, first words and pairs, then triples, then
+longer ones.  A phrase can only be frequent if all phrases inside it are, so longer
+ones are counted only where the shorter ones may be frequent.  Which of these may be
+is told by a bit map of a fixed size, whatever the size of the corpus.  It may let
+rare ones pass, never the reverse.
+
+With its count, each phrase keeps a mark of one text that holds it.  The frequent ones
+are then spelled out from these texts alone, so each is sent as text once, however
+many tasks have met it.
 """
 
 from __future__ import annotations
@@ -23,17 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.textbytes import byte_class, find_words, gather_ranges, hash_words, mix, row_slices, text_buffer
-from starloom.session import work_folder
+from starloom.session import store_rows, work_folder
 
 LONGEST = 5
 MAP_BITS = 25
-#: Phrases up to this size are looked up in the bit map.
-TESTED = 3
-#: A task adds up its windows before it sends them on, in tables of this many rows.
-TABLE_ROWS = 1 << 19
+#: Sizes of the phrases that are counted together.  Each step knows the frequent phrases of the one before.
+STEPS = [range(0, 3), range(3, 4), range(4, LONGEST + 1)]
 BREAKS = byte_class(b".,;:!?\n\x0b\x0c\r")
 WORD_BYTES = ~(BREAKS | byte_class(b" \t"))
-COLUMNS = [f"w{k}" for k in range(LONGEST)]
 
 
 def _lower(data: np.ndarray) -> np.ndarray:
@@ -42,25 +39,29 @@ def _lower(data: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of some texts, and which of them adjoin within a piece."""
+    """The words of some texts, and which of them adjoin within a piece.
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, langs: np.ndarray):
+    ``seeds`` has a number for each text's language.
+    """
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, seeds: np.ndarray):
         self.data = _lower(data)
         self.starts, self.ends = find_words(data, bounds, WORD_BYTES)
-        rows = np.searchsorted(bounds, self.starts, "right") - 1
+        self.rows = np.searchsorted(bounds, self.starts, "right") - 1
         pieces = np.append(0, np.cumsum(BREAKS[data]))[self.starts]
-        self.langs = langs[rows]
-        self.adjoins = (rows[1:] == rows[:-1]) & (pieces[1:] == pieces[:-1])
+        self.seeds = seeds[self.rows]
+        self.adjoins = (self.rows[1:] == self.rows[:-1]) & (pieces[1:] == pieces[:-1])
 
-    def phrases(self, seeds: np.ndarray, cells: np.ndarray, tested: int, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    def phrases(self, longest: int, cells: np.ndarray | None = None, tested: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
         """By size, a hash of the phrase at each word and whether it may be frequent.
 
-        ``seeds`` has a number for each language.  A phrase may be frequent if both
-        phrases one word shorter may, and if the map says so; the map is asked
-        for sizes up to ``tested``.
+        A phrase may be frequent if both phrases one word shorter may, and if the
+        map says so; the map is asked for sizes up to ``tested``.  The phrase without
+        words is found at each word of its language.
         """
-        words = mix(hash_words(self.data, self.starts, self.ends) + seeds[self.langs])
-        found, grams, may = [], words, np.ones(len(words), bool)
+        words = mix(hash_words(self.data, self.starts, self.ends) + self.seeds)
+        grams, may = words, np.ones(len(words), bool)
+        found = [(self.seeds, may)]
         for size in range(1, longest + 1):
             if size > 1:
                 grams, may = mix(grams[:-1] * np.uint64(3) + words[size - 1:]), may[:-1] & may[1:]
@@ -71,91 +72,93 @@ class Words:
             found.append((grams, may))
         return found
 
+    def spelled(self) -> pa.Array:
+        lengths = self.ends - self.starts
+        offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+        data = np.ascontiguousarray(self.data[gather_ranges(self.starts, lengths)])
+        return pa.Array.from_buffers(pa.string(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Array, np.ndarray]]:
-    """Words of about a megabyte of text, the languages they point to, and a hash of each."""
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Rows with about a megabyte of text, and their words."""
     for batch in batches:
         data, offsets = text_buffer(batch.column("text"))
         coded = batch.column("lang").dictionary_encode()
         names, places = text_buffer(coded.dictionary)
         seeds = np.array([xxhash.xxh64_intdigest(names[a:b].tobytes()) for a, b in zip(places, places[1:])], np.uint64)
-        codes = coded.indices.to_numpy()
+        seeds = seeds[coded.indices.to_numpy()]
         for first, last in row_slices(offsets):
-            words = Words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], codes[first:last])
+            words = Words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], seeds[first:last])
             if len(words.starts):
-                yield words, coded.dictionary, seeds
+                yield batch.slice(first, last - first), words
+
+
+def _set(cells: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    places = (grams >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    return (cells[places >> 5] >> (places & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
 
 
-def _counted(texts: DataFrame, least: int, cells: np.ndarray, sizes: range) -> np.ndarray:
-    """Add the phrases of some sizes that may occur ``least`` times or more to the map."""
+def _counted(texts: DataFrame, least: int, cells: np.ndarray, sizes: range) -> DataFrame:
+    """The phrases of some sizes that occur ``least`` times or more, each with the mark of a text that holds it."""
     sent = texts.sparkSession.sparkContext.broadcast(cells)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, _, seeds in _slices(batches):
-            levels = words.phrases(seeds, sent.value, sizes[0] - 1, sizes[-1])
-            grams = np.concatenate([grams[may] for grams, may in levels[sizes[0] - 1:]])
-            found, times = np.unique(grams >> np.uint64(64 - MAP_BITS - 16), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(times)], ["gram", "times"])
-
-    counts = texts.mapInArrow(counted, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-    places = counts.where(F.col("times") >= least).select(F.shiftright("gram", 16).alias("place"))
-    made = places.groupBy(F.shiftright("place", 5).alias("cell")).agg(
+        for rows, words in _slices(batches):
+            levels = words.phrases(sizes[-1], sent.value, sizes[0] - 1)[sizes[0]:]
+            places = np.concatenate([np.flatnonzero(may) for _, may in levels])
+            grams, first, times = np.unique(np.concatenate([grams[may] for grams, may in levels]), return_index=True, return_counts=True)
+            marks = rows.column("mark").take(pa.array(words.rows[places[first]]))
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(times), marks], ["gram", "times", "mark"])
+
+    counts = texts.mapInArrow(counted, "gram long, times long, mark int").groupBy("gram").agg(
+        F.sum("times").alias("times"), F.max("mark").alias("mark"))
+    return store_rows(counts.where(F.col("times") >= least))
+
+
+def _mapped(phrases: DataFrame, cells: np.ndarray) -> np.ndarray:
+    """The bit map with some more phrases."""
+    place = F.shiftrightunsigned("gram", 64 - MAP_BITS)
+    made = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("cell")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place & 31 AS int)))").alias("bits")).toArrow()
     cells = cells.copy()
     cells[made.column("cell").to_numpy()] |= made.column("bits").to_numpy().astype(np.uint32)
     return cells
 
 
-def frequent_phrases(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit map of the words, pairs and triples that may occur ``least`` times or more.
+def _marked(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The different texts that may have the mark of a phrase, a few percent of a large corpus."""
+    marks = phrases.select(F.shiftleft(F.col("mark").cast("long"), 32).alias("gram"))
+    sent = texts.sparkSession.sparkContext.broadcast(_mapped(marks, np.zeros(1 << (MAP_BITS - 5), np.uint32)))
 
-    Triples are counted only where both of their pairs may be frequent.
-    """
-    words_and_pairs = _counted(texts, least, np.zeros(1 << (MAP_BITS - 5), np.uint32), range(1, TESTED))
-    return _counted(texts, least, words_and_pairs, range(TESTED, TESTED + 1))
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = batch.column("mark").to_numpy().astype(np.int64) << 32
+            yield batch.filter(pa.array(_set(sent.value, marks.view(np.uint64))))
 
+    return texts.mapInArrow(marked, texts.schema).distinct()
 
-def _set(cells: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    places = (grams >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-    return (cells[places >> 5] >> (places & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
 
+def _spelled(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The language and words of each phrase, from the text whose mark it has."""
 
-def _windows(words: Words, langs: pa.Array, seeds: np.ndarray, cells: np.ndarray) -> pa.Table:
-    """Each word with the words after it, as far as they may be frequent, counted."""
-    levels = words.phrases(seeds, cells, TESTED, LONGEST)
-    lengths = words.ends - words.starts
-    offsets = np.append(0, np.cumsum(lengths)).astype(np.int64)
-    spelled = np.ascontiguousarray(words.data[gather_ranges(words.starts, lengths)])
-    spelled = pa.Array.from_buffers(pa.large_string(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(spelled)]).dictionary_encode()
-    ids = spelled.indices.to_numpy().astype(np.int32)
-    columns = {"lang": words.langs}
-    for k, (_, may) in enumerate(levels):
-        column = np.full(len(ids), -1, np.int32)
-        column[:len(may)] = np.where(may, ids[k:], -1)
-        columns[COLUMNS[k]] = column
-    counted = pa.table(columns).group_by(["lang", *COLUMNS], use_threads=False).aggregate([([], "count_all")])
-    names = pa.concat_arrays([spelled.dictionary.cast(pa.string()), pa.array([""])])
-    last = len(names) - 1
-    texts = [names.take(pa.array(np.where(at < 0, last, at))) for at in (counted.column(c).to_numpy() for c in COLUMNS)]
-    return pa.table([langs.take(counted.column("lang")), *texts, counted.column("count_all")], ["lang", *COLUMNS, "times"])
-
-
-def _added_up(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
-    """Merge equal windows of successive tables."""
-    held: list[pa.Table] = []
-    for table in tables:
-        held.append(table)
-        if sum(map(len, held)) > TABLE_ROWS:
-            held = [_sum(held)]
-            if len(held[0]) > TABLE_ROWS // 2:
-                yield held.pop()
-    if held:
-        yield _sum(held)
-
-
-def _sum(tables: list[pa.Table]) -> pa.Table:
-    summed = pa.concat_tables(tables).group_by(["lang", *COLUMNS], use_threads=False).aggregate([("times", "sum")])
-    return summed.rename_columns(["lang", *COLUMNS, "times"])
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words in _slices(batches):
+            wanted = np.unique(rows.column("grams").flatten().to_numpy().view(np.uint64))
+            levels = words.phrases(LONGEST)
+            places = [np.flatnonzero(may) for _, may in levels]
+            sizes = np.repeat(np.arange(LONGEST + 1), [len(p) for p in places])
+            places = np.concatenate(places)
+            grams, first = np.unique(np.concatenate([grams[may] for grams, may in levels]), return_index=True)
+            asked = np.isin(grams, wanted, assume_unique=True)
+            grams, places, sizes = grams[asked], places[first[asked]], sizes[first[asked]]
+            phrases = pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), words.spelled().take(pa.array(gather_ranges(places, sizes))))
+            langs = rows.column("lang").take(pa.array(words.rows[places]))
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), langs, phrases], ["gram", "lang", "words"])
+
+    wanted = phrases.groupBy("mark").agg(F.collect_list("gram").alias("grams"))
+    # Different texts with equal marks may spell a phrase again.
+    return _marked(texts, phrases).join(wanted, "mark").mapInArrow(spelled, "gram long, lang string, words array<string>").distinct()
 
 
 def count_phrases(texts: DataFrame, least: int) -> DataFrame:
@@ -164,19 +167,14 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
     Returns ``lang``, ``words`` and ``times`` for all phrases with ``least``
     occurrences or more.  The row without words counts all words of the language.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(frequent_phrases(texts, least))
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = (_windows(words, langs, seeds, sent.value) for words, langs, seeds in _slices(batches))
-        for table in _added_up(windows):
-            yield from table.to_batches()
-
-    longest = texts.mapInArrow(counted, "lang string, " + ", ".join(f"{c} string" for c in COLUMNS) + ", times long")
-    sums = longest.rollup("lang", *COLUMNS).agg(F.sum("times").alias("times"))
-    padded = reduce(lambda a, b: a | b, [F.coalesce(F.col(c) == "", F.lit(False)) for c in COLUMNS])
-    words = F.filter(F.array(*COLUMNS), lambda w: w.isNotNull())
-    return sums.where(F.col("lang").isNotNull() & ~padded & ((F.col("times") >= least) | F.col(COLUMNS[0]).isNull())).select(
-        "lang", words.alias("words"), "times")
+    texts = texts.select("lang", "text", F.hash("text").alias("mark"))
+    cells, found = np.zeros(1 << (MAP_BITS - 5), np.uint32), []
+    for sizes in STEPS:
+        if found:
+            cells = _mapped(found[-1], cells)
+        found.append(_counted(texts, least, cells, sizes))
+    phrases = reduce(DataFrame.unionAll, found)
+    return _spelled(texts, phrases).join(phrases, "gram").select("lang", "words", "times")
 
 
 def _cuts(phrases: DataFrame, totals: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+from starloom.llm import collocations
 from starloom.llm.collocations import find_collocations
 
 SCHEMA = "doc_id long, lang string, text string"
@@ -49,3 +50,20 @@ def test_phrases_equal_a_plain_count(spark):
 
 def test_no_documents(spark):
     assert _found(spark.createDataFrame([], SCHEMA)) == []
+
+
+def test_frequent_phrases_are_spelled_once(spark, monkeypatch):
+    """However many tasks meet a phrase, its words are sent from one text only."""
+    sent = []
+    spell = collocations._spelled
+
+    def spelled(texts, phrases):
+        sent.append((collocations._marked(texts, phrases).count(), phrases.count(), phrases.select("gram").distinct().count()))
+        return spell(texts, phrases)
+
+    monkeypatch.setattr(collocations, "_spelled", spelled)
+    rows = [(i, "en", f"new york city {i}") for i in range(200)] + [(0, "en", "new york city 0")] * 50
+    found = _found(spark.createDataFrame(rows, SCHEMA).repartition(10), 100)
+    assert [row[2:4] for row in found] == [("new york city", 250)]
+    texts, phrases, different = sent[0]
+    assert phrases == different == 7 and texts <= phrases
